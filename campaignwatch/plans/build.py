@@ -63,6 +63,7 @@ class ReportingBuild:
         fold_case: bool = False,
         shift: bool = True,
         web_feed: DataFrame | None = None,
+        overrides: dict[str, DataFrame] | None = None,
     ):
         self.inputs = inputs
         self.as_of = as_of
@@ -72,6 +73,10 @@ class ReportingBuild:
         self.fold_case = fold_case
         self.shift = shift
         self._web_feed = web_feed
+        # Stages given from outside (for example marts read back from storage)
+        # take the place of the lazily built ones.
+        for name, df in (overrides or {}).items():
+            self.__dict__[name] = df
 
     # ---- configuration -------------------------------------------------
     @cached_property

@@ -239,3 +239,70 @@ def alert_actions(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_dispatch_run(spark: SparkSession, root: str) -> DataFrame:
     return A.alert_dispatch(alert_decisions(spark, root))
+
+
+# ---- allocation -------------------------------------------------------------
+def allocate_conversions_largest_remainder(spark: SparkSession, root: str) -> DataFrame:
+    from campaignwatch.operators.allocation import allocate_conversions
+
+    ads = read_table(spark, root, "ad_daily")
+    web = M.web_campaign_groups(web_daily_extract(spark, root))
+    return allocate_conversions(M.match_campaigns(M.ad_campaign_daily(ads), web))
+
+
+def allocate_bookings_by_weight(spark: SparkSession, root: str) -> DataFrame:
+    from campaignwatch.operators.allocation import allocate_bookings
+
+    return allocate_bookings(channel_sessions(spark, root), booking_daily(spark, root))
+
+
+# ---- the nightly job and its steps -------------------------------------------
+def _warehouse(spark: SparkSession, name: str):
+    from campaignwatch.session import fresh_dir
+    from campaignwatch.sources.warehouse import Warehouse
+
+    return Warehouse(spark, fresh_dir(spark, name))
+
+
+def extract_step_run(spark: SparkSession, root: str, extracted_at=RUN_TS) -> DataFrame:
+    """Land every client's feeds as raw tables; the rows landed per source."""
+    from campaignwatch.plans.runs import RunParams, extract
+
+    return extract(Inputs.read(spark, root), _warehouse(spark, "extract"), RunParams(run_ts=extracted_at))
+
+
+def transform_step_run(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """Land the feeds again and rebuild the four marts; rows written per client and mart."""
+    from campaignwatch.plans.runs import RunParams, extract, transform
+
+    inputs, wh, params = Inputs.read(spark, root), _warehouse(spark, "transform"), RunParams(run_ts=run_ts)
+    extract(inputs, wh, params)
+    marts = transform(inputs, wh, params)
+    parts = [df.groupBy("client_id").agg(F.count(F.lit(1)).alias("rows_written")).withColumn("mart", F.lit(m)) for m, df in marts.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("client_id", "mart", "rows_written")
+
+
+def nightly_full_run(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """The whole nightly job; the report rows it appended for this run."""
+    from campaignwatch.plans.runs import RunParams, nightly_run
+
+    return nightly_run(spark, Inputs.read(spark, root), _warehouse(spark, "nightly"), RunParams(run_ts=run_ts))
+
+
+def quality_report_append(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """Run the job and append one report row per client; returns this run's rows."""
+    return nightly_full_run(spark, root, run_ts).select("generated_at", "client_id", "pipeline_status", "metadata", "checks")
+
+
+def checks_only_run(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """Write the marts, then re-run the checks on them as found in storage."""
+    from campaignwatch.plans.runs import RunParams, checks_only, extract, transform
+
+    inputs, wh, params = Inputs.read(spark, root), _warehouse(spark, "checks"), RunParams(run_ts=run_ts)
+    extract(inputs, wh, params)
+    transform(inputs, wh, params)
+    results, _ = checks_only(spark, inputs, wh, params)
+    return results
