@@ -306,3 +306,50 @@ def checks_only_run(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     transform(inputs, wh, params)
     results, _ = checks_only(spark, inputs, wh, params)
     return results
+
+
+# ---- incremental and streaming ------------------------------------------------
+CUTOFF = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
+
+
+def web_daily_incremental(spark: SparkSession, root: str, cutoff=CUTOFF) -> DataFrame:
+    from campaignwatch.plans.incremental import web_daily_incremental as run
+
+    return run(spark, read_table(spark, root, "web_events"), _warehouse(spark, "web-incremental"), cutoff)
+
+
+def daily_performance_incremental(spark: SparkSession, root: str, cutoff=CUTOFF) -> DataFrame:
+    from campaignwatch.plans.incremental import daily_performance_incremental as run
+
+    return run(spark, Inputs.read(spark, root), _warehouse(spark, "perf-incremental"), cutoff)
+
+
+def web_daily_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the web events through the feed updater until all are read."""
+    from campaignwatch.sources.schemas import WEB_EVENTS
+    from campaignwatch.streaming.feeds import read_table_stream
+    from campaignwatch.streaming.web_daily import WebDailyStream
+
+    job = WebDailyStream(_warehouse(spark, "web-stream"))
+    job.start_stream(read_table_stream(spark, root, "web_events", WEB_EVENTS)).awaitTermination()
+    return job.result(spark)
+
+
+def alert_decisions_stream(spark: SparkSession, root: str) -> DataFrame:
+    from campaignwatch.sources.schemas import RUN_REPORTS
+    from campaignwatch.streaming.alerts import DecisionSink
+    from campaignwatch.streaming.feeds import read_table_stream
+
+    sink = DecisionSink(_warehouse(spark, "decision-stream"))
+    sink.start_stream(read_table_stream(spark, root, "run_reports", RUN_REPORTS)).awaitTermination()
+    return sink.result(spark)
+
+
+def incident_state_stream(spark: SparkSession, root: str) -> DataFrame:
+    from campaignwatch.sources.schemas import RUN_REPORTS
+    from campaignwatch.streaming.alerts import IncidentState
+    from campaignwatch.streaming.feeds import read_table_stream
+
+    state = IncidentState(_warehouse(spark, "incident-stream"))
+    state.start_stream(read_table_stream(spark, root, "run_reports", RUN_REPORTS)).awaitTermination()
+    return state.result(spark)
