@@ -116,17 +116,24 @@ def web_daily(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFr
     )
 
 
-def web_daily_approx(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END, rsd: float = 0.01) -> DataFrame:
+def web_daily_approx(
+    events: DataFrame, start=DEFAULT_START, end=DEFAULT_END, rsd: float = 0.02, exact_below: int = 200
+) -> DataFrame:
     """The daily web feed with HyperLogLog++ estimates of the distinct counts.
 
-    One aggregation with fixed-size sketches instead of three exact steps;
-    purchases and revenue stay exact.  At ``rsd=0.01`` groups of up to tens
-    of thousands of devices are counted in the sketch's exact-range mode.
+    Every group is first counted in one aggregation with fixed-size sketches
+    (one shuffle, one sketch per group and task) instead of the exact
+    three-step plan; purchases and revenue stay exact.  A sketch can be off
+    by a unit on a tiny group, which is a large relative error, so groups
+    whose estimates are all below ``exact_below`` are recounted exactly from
+    their own events.  The large groups, which carry most of the events,
+    keep their estimates, whose relative error at ``rsd=0.02`` stays within
+    a few percent.
     """
     flat = normalize_events(scan_event_shards(events, start, end))
     name = F.col("event_name")
     session = F.concat(F.col("user_pseudo_id"), F.lit("\u0001"), F.col("ga_session_id").cast("string"))
-    feed = flat.groupBy(*FEED_KEYS).agg(
+    sketch = flat.groupBy(*FEED_KEYS).agg(
         F.approx_count_distinct(session, rsd).alias("sessions"),
         F.approx_count_distinct("user_pseudo_id", rsd).alias("users"),
         F.approx_count_distinct(F.when(name == "first_visit", F.col("user_pseudo_id")), rsd).alias("new_users"),
@@ -136,12 +143,26 @@ def web_daily_approx(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END, rs
             "purchase_revenue"
         ),
     )
+    small = F.greatest("sessions", "users", "new_users", "engaged_sessions") < exact_below
+    large = sketch.where(~small)
+    exact = web_daily_from_flat(flat.join(sketch.where(small).select(*FEED_KEYS), FEED_KEYS, "left_semi"))
+    feed = large.unionByName(exact)
     return feed.select(
         "client_id", "source_date", F.col("source_date").alias("date"), "source", "medium", "campaign",
         "sessions", "users", "new_users", "engaged_sessions", "purchases", "purchase_revenue",
     )
 
 
+def feed_days(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """(client_id, source_date) of every day the web feed will have rows for.
+
+    Reads only the client and day columns, so the latest day per client is
+    known without building the feed.
+    """
+    days = scan_event_shards(events.select("client_id", "event_date"), start, end)
+    return days.select("client_id", F.to_date(F.col("event_date"), "yyyyMMdd").alias("source_date"))
+
+
 def web_campaign_daily(feed: DataFrame) -> DataFrame:
     """Sessions, purchases and revenue per client, day and exact campaign text."""
     return feed.groupBy("client_id", "source_date", "campaign").agg(

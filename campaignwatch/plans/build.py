@@ -114,6 +114,16 @@ class ReportingBuild:
         """The web feed of clients with a web source."""
         return self.web_feed.join(self.clients_with(S.WEB), "client_id", "left_semi")
 
+    @cached_property
+    def client_web_days(self) -> DataFrame:
+        """(client_id, source_date) rows of the web feed of clients with a web source,
+        without building the feed when it is not given."""
+        if self._web_feed is not None:
+            days = self._web_feed.select("client_id", "source_date")
+        else:
+            days = W.feed_days(self.inputs.web_events, self.start, self.end)
+        return days.join(self.clients_with(S.WEB), "client_id", "left_semi")
+
     @cached_property
     def ad_feed(self) -> DataFrame:
         return FD.ad_feed_load(self.inputs.ad_daily, self.deployments)
@@ -124,14 +134,14 @@ class ReportingBuild:
 
     @cached_property
     def offsets(self) -> DataFrame:
-        feeds = [self.client_web_feed, self.ad_feed]
+        feeds = [self.client_web_days, self.ad_feed]
         if self.use_bookings:
             feeds.append(self.booking_feed)
         return P.shift_offsets(self.settings, feeds, self.as_of)
 
     @cached_property
     def watermarks(self) -> DataFrame:
-        return P.source_watermarks(self.deployments, self.client_web_feed, self.ad_feed, self.booking_feed)
+        return P.source_watermarks(self.deployments, self.client_web_days, self.ad_feed, self.booking_feed)
 
     @cached_property
     def windows(self) -> DataFrame:
