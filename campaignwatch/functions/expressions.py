@@ -47,17 +47,28 @@ def safe_ratio(num: Column | str, den: Column | str, places: int) -> Column:
     return round_half_away(F.try_divide(_col(num).cast("double"), _col(den).cast("double")), places)
 
 
-def event_param(params: Column | str, key: str) -> Column:
-    """The ``value`` struct of the key/value element named ``key``, NULL if absent.
+def _param_index(params: Column, key: str) -> Column:
+    """1-based position of ``key`` in the bag's keys (0 if absent); fails on a repeated key."""
+    keys = params["key"]
+    repeated = F.size(F.filter(keys, lambda k: k == F.lit(key))) > 1
+    return F.when(
+        repeated, F.raise_error(F.lit(f"event parameter '{key}' occurs more than once in one event"))
+    ).otherwise(F.array_position(keys, F.lit(key)))
+
 
-    The bag is searched with a higher-order ``filter`` instead of exploding it;
-    a key present twice fails the query instead of picking one element.
+def event_param(params: Column | str, key: str, field: str | None = None) -> Column:
+    """The value of the key/value element named ``key``, NULL if absent.
+
+    The bag is searched without exploding it, and a key present twice fails
+    the query instead of picking one element.  With ``field`` (for example
+    ``"int_value"``) only that value field is returned; the expression then
+    touches only the bag's ``key`` and ``value.<field>`` columns, so the
+    Parquet scan skips the other value fields (long page URLs among them).
     """
-    hits = F.filter(_col(params), lambda p: p["key"] == F.lit(key))
-    return F.when(
-        F.size(hits) > 1,
-        F.raise_error(F.lit(f"event parameter '{key}' occurs more than once in one event")),
-    ).otherwise(F.get(hits, 0)["value"])
+    params = _col(params)
+    pos = _param_index(params, key)
+    values = params["value"] if field is None else params["value"][field]
+    return F.when(pos > 0, F.element_at(values, pos.cast("int")))
 
 
 def slug(c: Column | str) -> Column:

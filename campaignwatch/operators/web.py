@@ -48,7 +48,7 @@ def normalize_events(events: DataFrame) -> DataFrame:
         "user_pseudo_id",
         "event_name",
         F.col("ecommerce")["purchase_revenue_in_usd"].alias("purchase_revenue"),
-        event_param("event_params", "ga_session_id")["int_value"].alias("ga_session_id"),
+        event_param("event_params", "ga_session_id", "int_value").alias("ga_session_id"),
     )
 
 

@@ -64,6 +64,7 @@ class ReportingBuild:
         shift: bool = True,
         web_feed: DataFrame | None = None,
         overrides: dict[str, DataFrame] | None = None,
+        stage_dir: str | None = None,
     ):
         self.inputs = inputs
         self.as_of = as_of
@@ -73,11 +74,22 @@ class ReportingBuild:
         self.fold_case = fold_case
         self.shift = shift
         self._web_feed = web_feed
+        self.stage_dir = stage_dir
         # Stages given from outside (for example marts read back from storage)
         # take the place of the lazily built ones.
         for name, df in (overrides or {}).items():
             self.__dict__[name] = df
 
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        """With a stage folder, write a stage that several later stages read
+        and continue from the written table: it is computed once, and the
+        later plans start from it instead of repeating its lineage."""
+        if self.stage_dir is None:
+            return df
+        path = f"{self.stage_dir.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
     # ---- configuration -------------------------------------------------
     @cached_property
     def deployments(self) -> DataFrame:
@@ -107,7 +119,7 @@ class ReportingBuild:
     def web_feed(self) -> DataFrame:
         if self._web_feed is not None:
             return self._web_feed
-        return W.web_daily(self.inputs.web_events, self.start, self.end)
+        return self._staged("web_feed", W.web_daily(self.inputs.web_events, self.start, self.end))
 
     @cached_property
     def client_web_feed(self) -> DataFrame:
@@ -158,11 +170,11 @@ class ReportingBuild:
 
     @cached_property
     def daily_performance(self) -> DataFrame:
-        return M.daily_performance(self.pairs, self.offsets)
+        return self._staged("daily_performance", M.daily_performance(self.pairs, self.offsets))
 
     @cached_property
     def reconciliation(self) -> DataFrame:
-        return M.reconciliation(self.pairs, self.offsets, self.settings)
+        return self._staged("reconciliation", M.reconciliation(self.pairs, self.offsets, self.settings))
 
     @cached_property
     def funnel_clients(self) -> DataFrame:
@@ -174,7 +186,7 @@ class ReportingBuild:
         perf = self.daily_performance.join(fc, "client_id", "left_semi")
         web = self.client_web_feed.join(fc, "client_id", "left_semi")
         bk = self.booking_feed.join(fc, "client_id", "left_semi")
-        return M.booking_funnel(perf, web, bk, self.offsets)
+        return self._staged("booking_funnel", M.booking_funnel(perf, web, bk, self.offsets))
 
     @cached_property
     def kpi_summary(self) -> DataFrame:

@@ -25,7 +25,14 @@ MART_COLUMNS = {k: ["client_id", *column_list(v)] for k, v in MART_SCHEMAS.items
 RUN_TS = dt.datetime(2026, 11, 1, 7, 0, tzinfo=dt.timezone.utc)
 
 
-def _build(spark: SparkSession, root: str, **kw) -> ReportingBuild:
+def _build(spark: SparkSession, root: str, staged: bool = False, **kw) -> ReportingBuild:
+    """A build over the tables in ``root``.  ``staged`` writes the shared
+    stages (web feed, marts) to a fresh folder under the work folder, for
+    queries that read them several times."""
+    if staged:
+        from campaignwatch.session import fresh_dir
+
+        kw["stage_dir"] = fresh_dir(spark, "build")
     return ReportingBuild(Inputs.read(spark, root), **kw)
 
 
@@ -140,15 +147,15 @@ def discrepancy_by_campaign(spark: SparkSession, root: str) -> DataFrame:
 
 
 def booking_funnel_mart(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).booking_funnel.select(*MART_COLUMNS["booking_funnel"])
+    return _build(spark, root, staged=True).booking_funnel.select(*MART_COLUMNS["booking_funnel"])
 
 
 def kpi_summary_mart(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).kpi_summary.select(*MART_COLUMNS["kpi_summary"])
+    return _build(spark, root, staged=True).kpi_summary.select(*MART_COLUMNS["kpi_summary"])
 
 
 def kpi_summary_no_bookings(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, use_bookings=False).kpi_summary.select(*MART_COLUMNS["kpi_summary"])
+    return _build(spark, root, staged=True, use_bookings=False).kpi_summary.select(*MART_COLUMNS["kpi_summary"])
 
 
 def spend_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +163,7 @@ def spend_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_spine(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).date_spine
+    return _build(spark, root, staged=True).date_spine
 
 
 def shift_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -172,44 +179,44 @@ def common_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_totals(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).window_totals
+    return _build(spark, root, staged=True).window_totals
 
 
 # ---- checks -----------------------------------------------------------------
 def expected_marts_check(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).checks()["expected_marts"]
+    return _build(spark, root, staged=True).checks()["expected_marts"]
 
 
 def watermark_divergence_check(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).checks()["divergence"]
+    return _build(spark, root, staged=True).checks()["divergence"]
 
 
 def presentation_alignment_check(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).checks()["presentation_alignment"]
+    return _build(spark, root, staged=True).checks()["presentation_alignment"]
 
 
 def mart_row_count_check(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).checks()["row_counts"]
+    return _build(spark, root, staged=True).checks()["row_counts"]
 
 
 def null_key_check(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).checks()["nulls"]
+    return _build(spark, root, staged=True).checks()["nulls"]
 
 
 def spend_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).anomaly_scores()
+    return _build(spark, root, staged=True).anomaly_scores()
 
 
 def spend_anomaly_check(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).checks()["spend_anomaly"]
+    return _build(spark, root, staged=True).checks()["spend_anomaly"]
 
 
 def reconciliation_flag_check(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).checks()["reconciliation_flags"]
+    return _build(spark, root, staged=True).checks()["reconciliation_flags"]
 
 
 def quality_check_run(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).quality_check_run()
+    return _build(spark, root, staged=True).quality_check_run()
 
 
 # ---- report history and alerts ---------------------------------------------
