@@ -23,8 +23,9 @@ from campaignwatch.plans.build import Inputs, ReportingBuild
 from campaignwatch.sources import schemas
 from campaignwatch.sources.warehouse import Warehouse
 
-FEED_PARTITIONS = ["client_id", "source_date"]
-MART_PARTITIONS = ["client_id", "date"]
+# Day first, then client: day-range reads prune whole folders.
+FEED_PARTITIONS = ["source_date", "client_id"]
+MART_PARTITIONS = ["date", "client_id"]
 
 
 def touched_event_days(events: DataFrame) -> DataFrame:
