@@ -360,3 +360,16 @@ def incident_state_stream(spark: SparkSession, root: str) -> DataFrame:
     state = IncidentState(_warehouse(spark, "incident-stream"))
     state.start_stream(read_table_stream(spark, root, "run_reports", RUN_REPORTS)).awaitTermination()
     return state.result(spark)
+
+
+# ---- feed freshness -------------------------------------------------------------
+def late_event_profile(spark: SparkSession, root: str) -> DataFrame:
+    from campaignwatch.operators.freshness import late_event_profile as profile
+
+    return profile(read_table(spark, root, "web_events"))
+
+
+def ad_extraction_lag(spark: SparkSession, root: str) -> DataFrame:
+    from campaignwatch.operators.freshness import ad_extraction_lag as lag
+
+    return lag(read_table(spark, root, "ad_daily"))

@@ -597,6 +597,30 @@ FROM k""",
 )
 
 
+# ---- feed freshness --------------------------------------------------------------------
+LATE_EVENT_PROFILE = """
+WITH e AS (
+  SELECT client_id, strptime(event_date, '%Y%m%d')::DATE AS source_date,
+    epoch_us(ingested_at) - epoch_us(event_ts) AS delay_us
+  FROM web_events
+),
+d AS (
+  SELECT client_id, source_date, count(*)::BIGINT AS events,
+    (count(*) FILTER (WHERE delay_us > 86400000000))::BIGINT AS late_events, max(delay_us) AS max_delay_us
+  FROM e GROUP BY client_id, source_date
+)
+SELECT client_id, source_date, events, late_events, {share} AS late_share, {hours} AS max_delay_hours
+FROM d
+""".format(share=rh("(late_events::DOUBLE / events::DOUBLE)", 4), hours=rh("(max_delay_us::DOUBLE / 3600000000.0)", 2))
+
+AD_EXTRACTION_LAG = """
+WITH a AS (SELECT *, date_diff('day', source_date, (extracted_at AT TIME ZONE 'UTC')::DATE) AS lag FROM ad_daily)
+SELECT client_id, platform, count(*)::BIGINT AS rows, (count(*) FILTER (WHERE lag > 1))::BIGINT AS late_rows,
+  max(lag)::BIGINT AS max_lag_days, min(source_date) AS first_day, max(source_date) AS last_day
+FROM a GROUP BY client_id, platform
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -639,4 +663,6 @@ def reference_sql() -> dict[str, str]:
         "alert_actions": ALERT_ACTIONS,
         "allocate_bookings_by_weight": ALLOCATE_BOOKINGS_BY_WEIGHT,
         "allocate_conversions_largest_remainder": ALLOCATE_CONVERSIONS_LARGEST_REMAINDER,
+        "late_event_profile": LATE_EVENT_PROFILE,
+        "ad_extraction_lag": AD_EXTRACTION_LAG,
     }

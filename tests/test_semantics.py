@@ -240,3 +240,14 @@ def test_markdown_cells_are_escaped(spark):
     assert '| `x` | `CRITICAL` | `"a\\|b<br>c<br>d"` | `0` |' in g.markdown
     assert g.title == "Pipeline alert — c1"
     assert g.digest == "Pipeline alert for c1: status=success. Checks: x (CRITICAL)"
+
+
+def test_late_event_profile_counts_rows_landing_after_a_day(spark):
+    from campaignwatch.operators.freshness import late_event_profile
+
+    on_time = event("c1", "2026-09-01", "page_view", "1.1", sid=1)
+    late = list(event("c1", "2026-09-01", "page_view", "1.1", sid=1))
+    late[8] = ts("2026-09-03", 13)  # landed two days after it happened
+    t = _one_client(spark, [on_time, on_time, tuple(late)])
+    r = late_event_profile(t.web_events).collect()[0]
+    assert (r.events, r.late_events, r.late_share, r.max_delay_hours) == (3, 1, 0.3333, 49.0)
