@@ -102,7 +102,7 @@ class ReportingBuild:
 
     @cached_property
     def settings(self) -> DataFrame:
-        return S.effective_settings(self.deployments)
+        return self._staged("settings", S.effective_settings(self.deployments))
 
     @cached_property
     def severities(self) -> DataFrame:
@@ -130,8 +130,8 @@ class ReportingBuild:
     def client_web_days(self) -> DataFrame:
         """(client_id, source_date) rows of the web feed of clients with a web source,
         without building the feed when it is not given."""
-        if self._web_feed is not None:
-            days = self._web_feed.select("client_id", "source_date")
+        if self._web_feed is not None or self.stage_dir is not None:
+            days = self.web_feed.select("client_id", "source_date")
         else:
             days = W.feed_days(self.inputs.web_events, self.start, self.end)
         return days.join(self.clients_with(S.WEB), "client_id", "left_semi")
@@ -149,15 +149,17 @@ class ReportingBuild:
         feeds = [self.client_web_days, self.ad_feed]
         if self.use_bookings:
             feeds.append(self.booking_feed)
-        return P.shift_offsets(self.settings, feeds, self.as_of)
+        return self._staged("offsets", P.shift_offsets(self.settings, feeds, self.as_of))
 
     @cached_property
     def watermarks(self) -> DataFrame:
-        return P.source_watermarks(self.deployments, self.client_web_days, self.ad_feed, self.booking_feed)
+        return self._staged(
+            "watermarks", P.source_watermarks(self.deployments, self.client_web_days, self.ad_feed, self.booking_feed)
+        )
 
     @cached_property
     def windows(self) -> DataFrame:
-        return P.common_window(self.settings, self.watermarks, self.offsets)
+        return self._staged("windows", P.common_window(self.settings, self.watermarks, self.offsets))
 
     # ---- marts -----------------------------------------------------------
     @cached_property
