@@ -65,6 +65,7 @@ class ReportingBuild:
         web_feed: DataFrame | None = None,
         overrides: dict[str, DataFrame] | None = None,
         stage_dir: str | None = None,
+        stage_only: tuple[str, ...] | None = None,
     ):
         self.inputs = inputs
         self.as_of = as_of
@@ -75,6 +76,7 @@ class ReportingBuild:
         self.shift = shift
         self._web_feed = web_feed
         self.stage_dir = stage_dir
+        self.stage_only = stage_only
         # Stages given from outside (for example marts read back from storage)
         # take the place of the lazily built ones.
         for name, df in (overrides or {}).items():
@@ -84,7 +86,7 @@ class ReportingBuild:
         """With a stage folder, write a stage that several later stages read
         and continue from the written table: it is computed once, and the
         later plans start from it instead of repeating its lineage."""
-        if self.stage_dir is None:
+        if self.stage_dir is None or (self.stage_only is not None and name not in self.stage_only):
             return df
         path = f"{self.stage_dir.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
@@ -130,7 +132,7 @@ class ReportingBuild:
     def client_web_days(self) -> DataFrame:
         """(client_id, source_date) rows of the web feed of clients with a web source,
         without building the feed when it is not given."""
-        if self._web_feed is not None or self.stage_dir is not None:
+        if self._web_feed is not None or (self.stage_dir is not None and self.stage_only is None):
             days = self.web_feed.select("client_id", "source_date")
         else:
             days = W.feed_days(self.inputs.web_events, self.start, self.end)
@@ -197,6 +199,10 @@ class ReportingBuild:
             self.daily_performance, self.client_web_feed, self.reconciliation, funnel, self.windows, self.offsets
         )
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Continue from ``df`` (for example a mart read back from storage) for stage ``name``."""
+        self.__dict__[name] = df
+
     def marts(self) -> dict[str, DataFrame]:
         return {
             "daily_performance": self.daily_performance,
