@@ -106,3 +106,15 @@ def test_decision_and_incident_streams_equal_the_batch_results(spark, scratch):
     state = IncidentState(Warehouse(spark, f"{scratch}/i"))
     state.start_stream(stream).awaitTermination()
     assert same(state.result(spark), A.alert_incidents(A.alert_decisions(reports)))
+
+
+def test_checks_only_run_matches_the_full_check_run_without_the_run_level_checks(spark):
+    root = data_dir("sf0.01")
+    full = jobs.quality_check_run(spark, root).where(
+        ~F.col("check").isin("expected_marts_built", "source_watermark_divergence")
+    )
+    only = jobs.checks_only_run(spark, root)
+    assert same(only.drop("run_failed"), full.drop("run_failed"))
+    failed = {r.client_id: r.f for r in only.groupBy("client_id").agg(
+        F.bool_or((F.col("severity") == "CRITICAL") & ~F.col("passed")).alias("f")).collect()}
+    assert all(r.run_failed == failed[r.client_id] for r in only.collect())
