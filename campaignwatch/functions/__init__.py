@@ -10,6 +10,7 @@ from campaignwatch.functions.expressions import (
     slug,
     stable_bucket,
     sum_money,
+    utc_day,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "slug",
     "stable_bucket",
     "sum_money",
+    "utc_day",
 ]

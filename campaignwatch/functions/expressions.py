@@ -83,3 +83,8 @@ def stable_bucket(parts: list[Column], seed: int, buckets: int = 10000) -> Colum
     payload = F.concat_ws("||", F.lit(str(seed)), *parts)
     h = F.conv(F.substring(F.md5(payload), 1, 12), 16, 10).cast("bigint")
     return F.pmod(h, F.lit(buckets)).cast("bigint")
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of an instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignwatch.functions import round_half_away
+from campaignwatch.functions import round_half_away, utc_day
 
 LATE_AFTER_HOURS = 24
 
@@ -41,7 +41,7 @@ def ad_extraction_lag(ad_daily: DataFrame) -> DataFrame:
     """Per client and ad platform: rows, rows pulled on a later day than the
     day after their stats day, and the largest lag in days between the stats
     day and the UTC day they were pulled."""
-    lag = F.datediff(F.to_date(F.col("extracted_at")), F.col("source_date"))
+    lag = F.datediff(utc_day("extracted_at"), F.col("source_date"))
     return ad_daily.groupBy("client_id", "platform").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(lag > 1).alias("late_rows"),

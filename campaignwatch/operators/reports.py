@@ -58,7 +58,8 @@ def run_metadata(
         F.col("source_category_max_dates"),
         F.coalesce(F.col("historical_totals"), F.create_map().cast("map<string,bigint>")).alias("historical_totals"),
     )
-    return j.select("client_id", F.to_json(meta, {"ignoreNullFields": "false"}).alias("metadata"))
+    options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return j.select("client_id", F.to_json(meta, options).alias("metadata"))
 
 
 def report_rows(results: DataFrame, metadata: DataFrame, run_ts) -> DataFrame:
