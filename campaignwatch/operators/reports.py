@@ -33,13 +33,16 @@ def run_metadata(
             )
         ).alias("extractions")
     )
-    src = watermarks.groupBy("client_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("source_name", _day_text(F.col("source_max_date"))))).alias(
-            "source_max_dates"
-        ),
-        F.map_from_entries(
-            F.array_distinct(F.collect_list(F.struct("category", _day_text(F.col("category_max_date")))))
-        ).alias("source_category_max_dates"),
+    # One entry per source name and per category, so repeated names cannot break the maps.
+    per_source = watermarks.groupBy("client_id", "source_name").agg(F.max("source_max_date").alias("d"))
+    per_category = watermarks.groupBy("client_id", "category").agg(F.max("category_max_date").alias("d"))
+    src = per_source.groupBy("client_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("source_name", _day_text(F.col("d"))))).alias("source_max_dates")
+    )
+    cat = per_category.groupBy("client_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", _day_text(F.col("d"))))).alias(
+            "source_category_max_dates"
+        )
     )
     hist = historical.groupBy("client_id").agg(
         F.map_from_entries(F.collect_list(F.struct("check", "count"))).alias("historical_totals")
@@ -48,6 +51,7 @@ def run_metadata(
         clients.join(ex, "client_id", "left")
         .join(windows.select("client_id", "window_start", "window_end"), "client_id", "left")
         .join(src, "client_id", "left")
+        .join(cat, "client_id", "left")
         .join(hist, "client_id", "left")
     )
     meta = F.struct(

@@ -118,3 +118,18 @@ def test_checks_only_run_matches_the_full_check_run_without_the_run_level_checks
     failed = {r.client_id: r.f for r in only.groupBy("client_id").agg(
         F.bool_or((F.col("severity") == "CRITICAL") & ~F.col("passed")).alias("f")).collect()}
     assert all(r.run_failed == failed[r.client_id] for r in only.collect())
+
+
+def test_report_rows_carry_sorted_checks_and_full_metadata(spark):
+    import json
+
+    root = data_dir("sf0.001")
+    rows = jobs.quality_report_append(spark, root).collect()
+    assert len(rows) == read_table(spark, root, "deployments").count()
+    for r in rows:
+        names = [c["check"] for c in r.checks]
+        assert names == sorted(names)
+        meta = json.loads(r.metadata)
+        assert {"extractions", "window_start", "window_end", "source_max_dates", "source_category_max_dates",
+                "historical_totals"} <= set(meta)
+        assert r.pipeline_status == ("failed" if any(c["severity"] == "CRITICAL" and not c["passed"] for c in r.checks) else "success")
