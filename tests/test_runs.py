@@ -66,11 +66,17 @@ def test_incremental_mart_equals_the_full_build(spark, scratch):
 
 def _split_by_landing(spark, df, order_col, folder, parts=3):
     """Write ``df`` as several files in landing order, to stream them one by one."""
-    from pyspark.sql import Window
-
-    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
-    for p in range(1, parts + 1):
-        ranked.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("overwrite").parquet(f"{folder}/part={p}")
+    micros = F.unix_micros(F.col(order_col))
+    cuts = df.select(micros.alias("u")).approxQuantile("u", [i / parts for i in range(1, parts)], 0.0)
+    bounds = [None, *cuts, None]
+    for p in range(parts):
+        lo, hi = bounds[p], bounds[p + 1]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (micros > F.lit(lo))
+        if hi is not None:
+            cond = cond & (micros <= F.lit(hi))
+        df.where(cond).write.mode("overwrite").parquet(f"{folder}/part={p + 1}")
 
 
 def test_web_stream_equals_the_batch_feed_across_restarts(spark, scratch):
