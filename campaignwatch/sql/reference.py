@@ -462,6 +462,139 @@ SELECT d.client_id, d.source_date AS date, d.platform, d.campaign_name, d.matche
 FROM dg d JOIN settings s USING (client_id)""",
 )
 
+
+# ---- data-quality checks -----------------------------------------------------------------
+_CHECKS = marts() + """,
+built AS (
+  SELECT client_id, 'daily_performance' AS mart, min_rows_daily_performance AS min_rows FROM settings WHERE has_web AND has_ads
+  UNION ALL SELECT client_id, 'reconciliation', min_rows_reconciliation FROM settings WHERE has_web AND has_ads
+  UNION ALL SELECT client_id, 'kpi_summary', min_rows_kpi_summary FROM settings WHERE has_web AND has_ads
+  UNION ALL SELECT client_id, 'booking_funnel', min_rows_booking_funnel FROM settings WHERE has_web AND has_ads AND has_bk
+),
+profiles AS (
+  SELECT client_id, 'daily_performance' AS mart, count(*) AS n,
+    count(*) FILTER (WHERE date IS NULL OR platform IS NULL OR campaign IS NULL) AS nulls FROM perf GROUP BY client_id
+  UNION ALL SELECT client_id, 'reconciliation', count(*), count(*) FILTER (WHERE date IS NULL OR platform IS NULL)
+    FROM rec GROUP BY client_id
+  UNION ALL SELECT client_id, 'booking_funnel', count(*), count(*) FILTER (WHERE date IS NULL) FROM funnel GROUP BY client_id
+  UNION ALL SELECT client_id, 'kpi_summary', count(*), 0 FROM kpi GROUP BY client_id
+),
+expected_chk AS (
+  SELECT client_id, 'expected_marts_built' AS "check",
+    CASE WHEN has_web AND has_ads THEN
+      CASE WHEN has_bk THEN ['daily_performance', 'reconciliation', 'kpi_summary', 'booking_funnel']
+           ELSE ['daily_performance', 'reconciliation', 'kpi_summary'] END
+    ELSE []::VARCHAR[] END AS expected
+  FROM settings
+),
+divergence_chk AS (
+  SELECT client_id, 'source_watermark_divergence' AS "check",
+    (CASE WHEN count(*) FILTER (WHERE category_max_date IS NULL) = 0
+          THEN date_diff('day', min(category_max_date), max(category_max_date)) END)::BIGINT AS divergence_days
+  FROM (SELECT DISTINCT client_id, category, category_max_date FROM swm) GROUP BY client_id
+),
+alignment_chk AS (
+  SELECT s.client_id, 'presentation_alignment' AS "check", m.max_date, (DATE '2026-11-01' - 1) AS expected_date,
+    date_diff('day', m.max_date, DATE '2026-11-01' - 1)::BIGINT AS lag_days, s.max_lag_days
+  FROM settings s LEFT JOIN (SELECT client_id, max(date) AS max_date FROM perf GROUP BY client_id) m USING (client_id)
+  WHERE s.has_web AND s.has_ads
+),
+rowcount_chk AS (
+  SELECT b.client_id, b.mart || '_row_count' AS "check", coalesce(p.n, 0)::BIGINT AS row_count, b.min_rows
+  FROM built b LEFT JOIN profiles p USING (client_id, mart)
+),
+nulls_chk AS (
+  SELECT b.client_id, b.mart || '_nulls' AS "check", coalesce(p.nulls, 0)::BIGINT AS null_rows
+  FROM built b LEFT JOIN profiles p USING (client_id, mart) WHERE b.mart <> 'kpi_summary'
+),
+sd AS (SELECT client_id, date, sum(spend::DECIMAL(18,6))::DOUBLE AS spend FROM perf GROUP BY client_id, date),
+scores AS (
+  SELECT client_id, date, spend, rolling_avg, rolling_stddev,
+    coalesce(rolling_avg IS NOT NULL AND spend > rolling_avg + k * rolling_stddev, false) AS is_anomaly
+  FROM (
+    SELECT d.client_id, d.date, d.spend, s.stddev_multiplier AS k,
+      avg(d.spend) OVER w AS rolling_avg, stddev_pop(d.spend) OVER w AS rolling_stddev
+    FROM sd d JOIN settings s USING (client_id)
+    WINDOW w AS (PARTITION BY d.client_id ORDER BY d.date
+                 ROWS BETWEEN s.rolling_window_days - 1 PRECEDING AND 1 PRECEDING)
+  )
+),
+anomaly_chk AS (
+  SELECT s.client_id, 'spend_anomaly' AS "check",
+    (count(*) FILTER (WHERE a.is_anomaly AND (w.window_start IS NULL OR w.window_end IS NULL
+                                              OR a.date BETWEEN w.window_start AND w.window_end)))::BIGINT AS anomaly_count,
+    (count(*) FILTER (WHERE a.is_anomaly))::BIGINT AS historical_count
+  FROM settings s LEFT JOIN scores a USING (client_id) LEFT JOIN win w USING (client_id)
+  WHERE s.has_web AND s.has_ads GROUP BY s.client_id
+),
+flags_chk AS (
+  SELECT s.client_id, 'reconciliation_flag_count' AS "check",
+    (count(*) FILTER (WHERE r.is_flagged AND (w.window_start IS NULL OR w.window_end IS NULL
+                                              OR r.date BETWEEN w.window_start AND w.window_end)))::BIGINT AS flag_count,
+    (count(*) FILTER (WHERE r.is_flagged))::BIGINT AS historical_count, s.max_warn_flags
+  FROM settings s LEFT JOIN rec r USING (client_id) LEFT JOIN win w USING (client_id)
+  WHERE s.has_web AND s.has_ads GROUP BY s.client_id, s.max_warn_flags
+)"""
+
+
+def _jlist(x: str) -> str:
+    return f"('[' || array_to_string(list_transform({x}, lambda v: '\"' || v || '\"'), ', ') || ']')"
+
+
+EXPECTED_MARTS_CHECK = _q(
+    _CHECKS, 'SELECT client_id, "check", expected, expected AS built, []::VARCHAR[] AS missing, true AS passed FROM expected_chk'
+)
+WATERMARK_DIVERGENCE_CHECK = _q(
+    _CHECKS, 'SELECT *, coalesce(divergence_days <= 1, false) AS passed FROM divergence_chk'
+)
+PRESENTATION_ALIGNMENT_CHECK = _q(
+    _CHECKS, "SELECT *, coalesce(lag_days BETWEEN 0 AND max_lag_days, false) AS passed FROM alignment_chk"
+)
+MART_ROW_COUNT_CHECK = _q(_CHECKS, "SELECT *, row_count >= min_rows AS passed FROM rowcount_chk")
+NULL_KEY_CHECK = _q(_CHECKS, "SELECT *, null_rows = 0 AS passed FROM nulls_chk")
+SPEND_ANOMALY_SCORES = _q(_CHECKS, "SELECT * FROM scores")
+SPEND_ANOMALY_CHECK = _q(_CHECKS, "SELECT *, anomaly_count = 0 AS passed FROM anomaly_chk")
+RECONCILIATION_FLAG_CHECK = _q(_CHECKS, "SELECT *, flag_count <= max_warn_flags AS passed FROM flags_chk")
+
+QUALITY_CHECK_RUN = _q(
+    _CHECKS
+    + ",\n"
+    + CHECK_DEFAULTS.strip()
+    + f""",
+ov0 AS (SELECT d.client_id, o."check" AS chk, upper(o.severity) AS severity, generate_subscripts(d.severity_overrides, 1) AS pos
+        FROM deployments d, unnest(d.severity_overrides) AS t(o)),
+ov AS (SELECT client_id, chk, severity FROM (SELECT *, row_number() OVER (PARTITION BY client_id, chk ORDER BY pos DESC) AS k
+       FROM ov0) WHERE k = 1),
+results AS (
+  SELECT client_id, "check", '{{"built": ' || {_jlist("expected")} || ', "missing": []}}' AS value,
+    '{{"expected": ' || {_jlist("expected")} || '}}' AS threshold, true AS passed FROM expected_chk
+  UNION ALL
+  SELECT client_id, "check", coalesce(divergence_days::VARCHAR, 'null'), '{{"max_divergence_days": 1}}',
+    coalesce(divergence_days <= 1, false) FROM divergence_chk
+  UNION ALL
+  SELECT client_id, "check", coalesce('"' || strftime(max_date, '%Y-%m-%d') || '"', 'null'),
+    '{{"expected_date": "' || strftime(expected_date, '%Y-%m-%d') || '", "max_lag_days": ' || max_lag_days::VARCHAR || '}}',
+    coalesce(lag_days BETWEEN 0 AND max_lag_days, false) FROM alignment_chk
+  UNION ALL
+  SELECT client_id, "check", row_count::VARCHAR, min_rows::VARCHAR, row_count >= min_rows FROM rowcount_chk
+  UNION ALL
+  SELECT client_id, "check", null_rows::VARCHAR, '0', null_rows = 0 FROM nulls_chk
+  UNION ALL
+  SELECT client_id, "check", anomaly_count::VARCHAR, '0', anomaly_count = 0 FROM anomaly_chk
+  UNION ALL
+  SELECT client_id, "check", flag_count::VARCHAR, max_warn_flags::VARCHAR, flag_count <= max_warn_flags FROM flags_chk
+),
+sev AS (
+  SELECT r.*, coalesce(ov.severity, df.severity) AS severity
+  FROM results r LEFT JOIN defaults df ON df."check" = r."check"
+  LEFT JOIN ov ON ov.client_id = r.client_id AND ov.chk = r."check"
+)""",
+    """
+SELECT client_id, "check", severity, value, threshold, passed,
+  bool_or(severity = 'CRITICAL' AND NOT passed) OVER (PARTITION BY client_id) AS run_failed
+FROM sev""",
+)
+
 # ---- report history and alerts ----------------------------------------------------------
 _RUNS = """
 runs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id) AS k FROM run_reports) WHERE k = 1)"""
@@ -663,6 +796,15 @@ def reference_sql() -> dict[str, str]:
         "alert_actions": ALERT_ACTIONS,
         "allocate_bookings_by_weight": ALLOCATE_BOOKINGS_BY_WEIGHT,
         "allocate_conversions_largest_remainder": ALLOCATE_CONVERSIONS_LARGEST_REMAINDER,
+        "expected_marts_check": EXPECTED_MARTS_CHECK,
+        "watermark_divergence_check": WATERMARK_DIVERGENCE_CHECK,
+        "presentation_alignment_check": PRESENTATION_ALIGNMENT_CHECK,
+        "mart_row_count_check": MART_ROW_COUNT_CHECK,
+        "null_key_check": NULL_KEY_CHECK,
+        "spend_anomaly_scores": SPEND_ANOMALY_SCORES,
+        "spend_anomaly_check": SPEND_ANOMALY_CHECK,
+        "reconciliation_flag_check": RECONCILIATION_FLAG_CHECK,
+        "quality_check_run": QUALITY_CHECK_RUN,
         "late_event_profile": LATE_EVENT_PROFILE,
         "ad_extraction_lag": AD_EXTRACTION_LAG,
     }
