@@ -82,8 +82,9 @@ bk_feed AS (
 )"""
 
 
-def offsets(with_bookings: bool = True) -> str:
+def offsets(with_bookings: bool = True, shift: bool = True) -> str:
     bk = "UNION ALL SELECT client_id, source_date FROM bk_feed" if with_bookings else ""
+    on = "s.date_shift" if shift else "false"
     return f"""
 latest AS (
   SELECT client_id, max(d) AS max_source_date FROM (
@@ -92,7 +93,7 @@ latest AS (
 ),
 offsets AS (
   SELECT s.client_id, l.max_source_date,
-    (CASE WHEN s.date_shift THEN date_diff('day', l.max_source_date, {AS_OF} - 1) ELSE 0 END)::BIGINT AS shift_days
+    (CASE WHEN {on} THEN date_diff('day', l.max_source_date, {AS_OF} - 1) ELSE 0 END)::BIGINT AS shift_days
   FROM settings s LEFT JOIN latest l USING (client_id)
 )"""
 
@@ -140,8 +141,8 @@ def classify(g: str, p: str, t: str) -> str:
     CASE WHEN {p} IS NULL THEN NULL WHEN {g} = 0 THEN {p} > 0 ELSE abs({pct}) > {t} END AS is_flagged"""
 
 
-def marts(with_bookings: bool = True, fold_case: bool = False) -> str:
-    return f"""{FEEDS},{offsets(with_bookings)},{pairs(fold_case)},
+def marts(with_bookings: bool = True, fold_case: bool = False, shift: bool = True) -> str:
+    return f"""{FEEDS},{offsets(with_bookings, shift)},{pairs(fold_case)},
 perf AS ({PERF_SELECT}),
 rec0 AS (
   SELECT pr.client_id, (pr.source_date + o.shift_days::INTEGER) AS date, pr.platform,
@@ -677,6 +678,54 @@ SELECT run_id, client_id, run_ts,
 FROM ordered""",
 )
 
+
+# ---- incremental and streamed results equal their batch results -----------------------------
+DAILY_PERFORMANCE_UNSHIFTED = _q(marts(shift=False), "SELECT * FROM perf")
+
+# A checks-only run leaves out the two run-level checks; its window (the
+# stored KPI mart's) is the common window, and run_failed covers what is left.
+CHECKS_ONLY_RUN = QUALITY_CHECK_RUN.replace(
+    "FROM sev\n",
+    "FROM sev WHERE \"check\" NOT IN ('expected_marts_built', 'source_watermark_divergence')\n",
+)
+
+ALERT_DIGESTS = _q(
+    _DECISIONS
+    + """,
+cells AS (
+  SELECT run_id, client_id, report_date, pipeline_status, items,
+    [ '| `' || i.check || '` | `' || i.severity || '` | `'
+      || replace(replace(replace(i.value, chr(13) || chr(10), '<br>'), chr(10), '<br>'), '|', '\\|') || '` | `'
+      || replace(replace(replace(i.threshold, chr(13) || chr(10), '<br>'), chr(10), '<br>'), '|', '\\|') || '` |'
+      FOR i IN items ] AS lines
+  FROM decisions WHERE should_alert
+)""",
+    """
+SELECT run_id, client_id, 'Pipeline alert — ' || client_id AS title,
+  array_to_string(list_concat(['# Pipeline alert for `' || client_id || '`', '', 'Run date: `' || report_date || '`', '',
+                               'Pipeline status: `' || pipeline_status || '`', '', '| Check | Severity | Value | Threshold |',
+                               '| --- | --- | --- | --- |'], lines), chr(10)) AS markdown,
+  'Pipeline alert for ' || client_id || ': status=' || pipeline_status || '. Checks: '
+    || array_to_string([i.check || ' (' || i.severity || ')' FOR i IN items[1:5]], ', ') AS digest
+FROM cells""",
+)
+
+ALERT_DISPATCH_RUN = _q(
+    _DECISIONS
+    + """,
+acts AS (
+  SELECT *, CASE WHEN should_alert AND NOT prev_alert THEN 'open' WHEN should_alert THEN 'update'
+                 WHEN prev_alert THEN 'resolve' ELSE 'none' END AS action,
+    row_number() OVER (PARTITION BY client_id ORDER BY run_ts DESC, run_id DESC) AS latest
+  FROM ordered
+)""",
+    """
+SELECT client_id, run_id, action, 'Pipeline alert — ' || client_id AS title, should_alert, report_date,
+  CASE WHEN should_alert THEN 'Pipeline alert for ' || client_id || ': status=' || pipeline_status || '. Checks: '
+    || array_to_string([i.check || ' (' || i.severity || ')' FOR i IN items[1:5]], ', ') END AS digest
+FROM acts WHERE latest = 1""",
+)
+
 # ---- allocation --------------------------------------------------------------------------
 ALLOCATE_BOOKINGS_BY_WEIGHT = _q(
     WEB
@@ -805,6 +854,14 @@ def reference_sql() -> dict[str, str]:
         "spend_anomaly_check": SPEND_ANOMALY_CHECK,
         "reconciliation_flag_check": RECONCILIATION_FLAG_CHECK,
         "quality_check_run": QUALITY_CHECK_RUN,
+        "checks_only_run": CHECKS_ONLY_RUN,
+        "alert_digests": ALERT_DIGESTS,
+        "alert_dispatch_run": ALERT_DISPATCH_RUN,
+        "web_daily_incremental": WEB_DAILY_EXTRACT,
+        "web_daily_stream": WEB_DAILY_EXTRACT,
+        "daily_performance_incremental": DAILY_PERFORMANCE_UNSHIFTED,
+        "alert_decisions_stream": ALERT_DECISIONS,
+        "incident_state_stream": ALERT_INCIDENTS,
         "late_event_profile": LATE_EVENT_PROFILE,
         "ad_extraction_lag": AD_EXTRACTION_LAG,
     }
