@@ -855,6 +855,7 @@ def reference_sql() -> dict[str, str]:
         "reconciliation_flag_check": RECONCILIATION_FLAG_CHECK,
         "quality_check_run": QUALITY_CHECK_RUN,
         "checks_only_run": CHECKS_ONLY_RUN,
+        "extract_step_run": EXTRACTION_AUDIT,
         "alert_digests": ALERT_DIGESTS,
         "alert_dispatch_run": ALERT_DISPATCH_RUN,
         "web_daily_incremental": WEB_DAILY_EXTRACT,

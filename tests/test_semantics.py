@@ -251,3 +251,19 @@ def test_late_event_profile_counts_rows_landing_after_a_day(spark):
     t = _one_client(spark, [on_time, on_time, tuple(late)])
     r = late_event_profile(t.web_events).collect()[0]
     assert (r.events, r.late_events, r.late_share, r.max_delay_hours) == (3, 1, 0.3333, 49.0)
+
+
+def test_approximate_feed_stays_within_bounds_and_is_exact_on_small_groups(spark):
+    from campaignwatch.operators.web import web_daily, web_daily_approx
+
+    big = [event("c1", "2026-09-01", "page_view", f"{i}.7", sid=i % 3, campaign="Big") for i in range(6000)]
+    big += [event("c1", "2026-09-01", "first_visit", f"{i}.7", sid=i % 3, campaign="Big") for i in range(0, 6000, 7)]
+    small = [event("c1", "2026-09-01", "user_engagement", f"{i}.9", sid=1, campaign="Small") for i in range(3)]
+    t = _one_client(spark, big + small)
+    exact = {r.campaign: r for r in web_daily(t.web_events).collect()}
+    approx = {r.campaign: r for r in web_daily_approx(t.web_events).collect()}
+    assert approx["Small"] == exact["Small"]
+    for c in ("sessions", "users", "new_users"):
+        e, a = exact["Big"][c], approx["Big"][c]
+        assert abs(a - e) <= 0.1 * e, (c, e, a)
+    assert approx["Big"].engaged_sessions == 0 and approx["Big"].purchases == exact["Big"].purchases
