@@ -239,7 +239,7 @@ class ReportingBuild:
     def max_window_days(self) -> int:
         """Largest rolling window in force (one row read from the settings)."""
         row = self.settings.agg(F.max("rolling_window_days").alias("n")).first()
-        return int(row["n"] or P_DEFAULT_WINDOW)
+        return int(row["n"] or S.DEFAULT_WINDOW_DAYS)
 
     def anomaly_scores(self, perf: DataFrame | None = None) -> DataFrame:
         perf = perf if perf is not None else self.daily_performance
@@ -292,5 +292,3 @@ class ReportingBuild:
         )
         return Q.with_severity(results, self.severities)
 
-
-P_DEFAULT_WINDOW = S.DEFAULT_WINDOW_DAYS

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignwatch.operators.settings import ADS, BOOKINGS, WEB, configured_sources
-from campaignwatch.sources.schemas import CATEGORY_SCHEMAS, column_list
+from campaignwatch.sources.schemas import CATEGORY_SCHEMAS
 
 
 def conform_feed(df: DataFrame, category: str, keep: tuple[str, ...] = ("client_id",)) -> DataFrame:
