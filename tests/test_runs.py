@@ -139,3 +139,20 @@ def test_report_rows_carry_sorted_checks_and_full_metadata(spark):
         assert {"extractions", "window_start", "window_end", "source_max_dates", "source_category_max_dates",
                 "historical_totals"} <= set(meta)
         assert r.pipeline_status == ("failed" if any(c["severity"] == "CRITICAL" and not c["passed"] for c in r.checks) else "success")
+
+
+def test_empty_configured_feed_is_listed_with_zero_rows(spark, scratch):
+    from tests.builders import ad, deployment, event, tables
+
+    t = tables(
+        spark,
+        [event("c1", "2026-09-01", "page_view", "1.1", sid=1)],
+        [ad("c1", "2026-09-01", "google_ads", "Ad", "sale")],
+        [],
+        [deployment("c1")],
+    )
+    wh = Warehouse(spark, scratch)
+    runs.extract(t, wh, runs.RunParams(run_ts=dt.datetime(2026, 11, 1, tzinfo=UTC)))
+    listed = {r.source_category: r.rows_loaded for r in spark.read.parquet(wh.raw_tables_path).collect()}
+    assert listed == {"web_analytics": 1, "ad_platform": 1, "booking_system": 0}
+    assert runs.read_landed(wh, "booking_system").where(F.col("client_id") == "c1").count() == 0
