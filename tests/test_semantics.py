@@ -267,3 +267,15 @@ def test_approximate_feed_stays_within_bounds_and_is_exact_on_small_groups(spark
         e, a = exact["Big"][c], approx["Big"][c]
         assert abs(a - e) <= 0.1 * e, (c, e, a)
     assert approx["Big"].engaged_sessions == 0 and approx["Big"].purchases == exact["Big"].purchases
+
+
+def test_invalid_severity_override_rejects_the_client(spark):
+    from campaignwatch.operators.settings import check_severities, effective_settings
+
+    ok = deployment("c1", overrides=[("spend_anomaly", "Critical")])
+    bad = deployment("c2", overrides=[("spend_anomaly", "loud")])
+    good = spark.createDataFrame([ok], schemas.DEPLOYMENTS)
+    sev = {(r.check, r.is_override): r.severity for r in check_severities(good).collect()}
+    assert sev[("spend_anomaly", True)] == "CRITICAL" and sev[("presentation_alignment", False)] == "CRITICAL"
+    with pytest.raises(Exception, match="invalid severity override for client c2"):
+        effective_settings(spark.createDataFrame([ok, bad], schemas.DEPLOYMENTS)).collect()
