@@ -26,6 +26,13 @@ def test_web_feed_reads_only_needed_columns(spark):
     assert read and all("ingested_at" not in line and "transaction_id" not in line for line in read)
 
 
+def test_parameter_bag_is_read_only_for_key_and_session_id(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = plan_text(jobs.web_daily_extract(spark, data_dir("sf0.001")))
+    read = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert read and all("string_value" not in line and "double_value" not in line for line in read)
+
+
 @pytest.mark.parametrize(
     "name",
     ["web_daily_extract", "daily_performance_mart", "reconciliation_mart", "booking_funnel_mart", "kpi_summary_mart",
