@@ -156,3 +156,20 @@ def test_empty_configured_feed_is_listed_with_zero_rows(spark, scratch):
     listed = {r.source_category: r.rows_loaded for r in spark.read.parquet(wh.raw_tables_path).collect()}
     assert listed == {"web_analytics": 1, "ad_platform": 1, "booking_system": 0}
     assert runs.read_landed(wh, "booking_system").where(F.col("client_id") == "c1").count() == 0
+
+
+def test_late_repeated_report_emits_nothing_new(spark, scratch):
+    from campaignwatch.streaming.alerts import DecisionSink
+
+    root = data_dir("sf0.001")
+    reports = read_table(spark, root, "run_reports")
+    landing = f"{scratch}/landing"
+    reports.write.mode("overwrite").parquet(f"{landing}/part=1")
+    sink = DecisionSink(Warehouse(spark, f"{scratch}/d"))
+    stream = spark.readStream.schema(RUN_REPORTS).option("maxFilesPerTrigger", "1").parquet(landing + "/*")
+    sink.start_stream(stream).awaitTermination()
+    before = sink.result(spark).count()
+    reports.limit(5).write.mode("overwrite").parquet(f"{landing}/part=2")  # copies landing later
+    sink.start_stream(stream).awaitTermination()
+    after = sink.result(spark)
+    assert after.count() == before == reports.select("run_id").distinct().count()
