@@ -173,3 +173,18 @@ def test_late_repeated_report_emits_nothing_new(spark, scratch):
     sink.start_stream(stream).awaitTermination()
     after = sink.result(spark)
     assert after.count() == before == reports.select("run_id").distinct().count()
+
+
+def test_incident_state_ignores_late_copies(spark, scratch):
+    from campaignwatch.operators import alerts as A
+    from campaignwatch.streaming.alerts import IncidentState
+
+    root = data_dir("sf0.01")
+    reports = read_table(spark, root, "run_reports")
+    landing = f"{scratch}/landing"
+    reports.write.mode("overwrite").parquet(f"{landing}/part=1")
+    reports.limit(20).write.mode("overwrite").parquet(f"{landing}/part=2")  # copies landing later
+    stream = spark.readStream.schema(RUN_REPORTS).option("maxFilesPerTrigger", "1").parquet(landing + "/*")
+    state = IncidentState(Warehouse(spark, f"{scratch}/i"))
+    state.start_stream(stream).awaitTermination()
+    assert same(state.result(spark), A.alert_incidents(A.alert_decisions(reports)))
