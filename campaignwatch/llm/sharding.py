@@ -32,7 +32,12 @@ DIGIT_BITS = 12
 KEY_BITS = 60
 
 
-def _coordinates(docs: DataFrame, dimensions: tuple[str, ...]) -> list[Column]:
+def weight(text: Column) -> Column:
+    """Bytes of a text plus 1."""
+    return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
+
+
+def coordinates(docs: DataFrame, dimensions: tuple[str, ...]) -> list[Column]:
     """One 60-bit key per dimension: 12 bits of value, 24 of the text's hash, 24 of the doc_id's."""
     kinds = dict(docs.dtypes)
     text, doc = F.xxhash64("text").bitwiseAND(0xFFFFFF), F.xxhash64("doc_id").bitwiseAND(0xFFFFFF)
@@ -67,16 +72,9 @@ def _cuts(rows: DataFrame, nodes: dict[int, tuple[int, float]], slack: float) ->
     return cut
 
 
-def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int = 2**30, dimensions: tuple[str, ...] = DIMENSIONS,
-              tolerance: float = TOLERANCE) -> DataFrame:
-    """Per document: doc_id, size, text_crc32, shard and its slot within the shard.
-
-    Without ``shards``, there are as many as ``target_bytes`` asks for.
-    """
-    rows = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-                       F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
-                       F.array(*_coordinates(docs, dimensions)).alias("keys"), F.lit(0).alias("node"))
-    rows = checkpointed(rows)
+def kd_tree(rows: DataFrame, shards: int | None, target_bytes: int, dimensions: int, tolerance: float) -> DataFrame:
+    """Adds ``shard`` to checkpointed rows of (size, keys, ...); it depends on the keys alone."""
+    rows = rows.withColumn("node", F.lit(0))
     total = rows.agg(F.sum("size")).first()[0] or 0
     shards = shards or max(1, math.ceil(total / target_bytes))
     slack = tolerance * total / shards
@@ -84,7 +82,7 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int = 2*
     # A node is named by its first shard and holds ``width`` of them.
     width, whole = {0: shards}, []
     while total and max(width.values()) > 1:
-        spreads = F.array(*[F.max(value(i)) - F.min(value(i)) for i in range(len(dimensions))])
+        spreads = F.array(*[F.max(value(i)) - F.min(value(i)) for i in range(dimensions)])
         stats = {r.node: r for r in rows.groupBy("node").agg(F.sum("size").alias("bytes"), spreads.alias("spreads")).collect()}
         whole = whole or [max(1, x) for x in stats[0].spreads]
         nodes = {}
@@ -99,6 +97,26 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int = 2*
         rows = rows.join(at, "node", "left").withColumn("node", F.when(right, F.col("right")).otherwise(F.col("node"))).drop("dim", "cut", "right")
         halves = {node + w // 2: w - w // 2 for node, w in width.items()}
         width = halves | {node: w // 2 for node, w in width.items() if w > 1}
-    rows = rows.select("doc_id", "size", "text_crc32", F.col("node").alias("shard"), F.xxhash64("doc_id", "text_crc32").alias("key"))
+    return rows.withColumnRenamed("node", "shard")
+
+
+def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int = 2**30, dimensions: tuple[str, ...] = DIMENSIONS,
+              tolerance: float = TOLERANCE) -> DataFrame:
+    """Per document: doc_id, size, text_crc32, shard and its slot within the shard.
+
+    Without ``shards``, there are as many as ``target_bytes`` asks for.
+    """
+    crc = F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))
+    rows = checkpointed(docs.select("doc_id", weight(F.col("text")).alias("size"), crc.alias("text_crc32"), F.array(*coordinates(docs, dimensions)).alias("keys")))
+    rows = kd_tree(rows, shards, target_bytes, len(dimensions), tolerance)
+    rows = rows.select("doc_id", "size", "text_crc32", "shard", F.xxhash64("doc_id", "text_crc32").alias("key"))
     return running_total(rows, ["shard"], "key", ["doc_id", "size"], F.lit(1), "slot").drop("key")
 
+
+def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: int = 2**30, dimensions: tuple[str, ...] = DIMENSIONS,
+                    tolerance: float = TOLERANCE) -> DataFrame:
+    """The documents with their ``shard``."""
+    docs = docs.select(F.struct("*").alias("doc"), F.array(*coordinates(docs, dimensions)).alias("keys"))
+    rows = checkpointed(docs.groupBy("keys").agg(F.sum(weight(F.col("doc.text"))).alias("size")))
+    rows = kd_tree(rows, shards, target_bytes, len(dimensions), tolerance)
+    return docs.join(rows.select("keys", "shard"), "keys").select("doc.*", "shard")

@@ -59,3 +59,14 @@ def test_target_bytes_and_odd_tables(spark):
     assert sharding.kd_shards(spark.createDataFrame([], SCHEMA), shards=8).collect() == []
     same = spark.createDataFrame([(1, None, None, None, None, None)] * 3, SCHEMA)
     assert sum(len(rows) for rows in shards_of(sharding.kd_shards(same, shards=2)).values()) == 3
+
+
+def test_documents_keep_their_columns(spark):
+    docs = read_table(spark, data_dir("sf0.001"), "documents")
+    docs = docs.unionAll(docs.limit(20))
+    out = sharding.shard_documents(docs, shards=4)
+    assert out.columns == [*docs.columns, "shard"]
+    rows = out.collect()
+    assert sorted(r[:5] for r in rows) == sorted(tuple(r) for r in docs.collect())
+    sizes = [sum(len(r.text.encode()) for r in rows if r.shard == s) for s in range(4)]
+    assert max(sizes) < 1.3 * min(sizes)
