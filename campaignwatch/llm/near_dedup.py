@@ -12,7 +12,8 @@ band, every node is first compared with one pivot: the member of its bands
 that shares the most bands with others.  Only nodes that are still apart after
 that are compared with each other, and of these only pairs whose sets can be
 close enough: a shingle that no other candidate has counts as a difference, and
-so does the gap between what two nodes lack of the same pivot.
+so do the gaps between what two nodes have and lack of the same pivot.  A pair
+is taken up in the first band that it shares.
 
 Defined results: text without words has an empty set and is linked with
 nothing; fewer words than a shingle are one shingle; of repeated rows one is
@@ -37,9 +38,11 @@ MIN_PERCENT = 80
 BANDS = 20
 ROWS = 4
 BITS = 16
-# Four standard deviations of the estimate, so that no similar pair is lost to it.
-MARGIN = 18
-ODD = np.random.default_rng(20_240_501).integers(0, 2**63, (2, BANDS * ROWS), np.uint64) | np.uint64(1)
+# Within large bands, pairs are estimated from this many minima before they are compared in full.
+FINE = 512
+# Four standard deviations of the estimates, so that no similar pair is lost to them.
+MARGIN, FINE_MARGIN = 18, 7
+ODD = np.random.default_rng(20_240_501).integers(0, 2**63, (2, FINE), np.uint64) | np.uint64(1)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -62,11 +65,11 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     return np.unique(found)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The low bits of the minima, packed into one 64-bit word per band."""
-    least = np.full(BANDS * ROWS, np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(shingles), 4096):
-        least = np.minimum(least, (shingles[i:i + 4096, None] * ODD[0] + ODD[1]).min(0))
+def signature(shingles: np.ndarray, minima: int = BANDS * ROWS) -> np.ndarray:
+    """The low bits of the minima, packed four to a 64-bit word."""
+    least = np.full(minima, np.iinfo(np.uint64).max, np.uint64)
+    for i in range(0, len(shingles), 1024):
+        least = np.minimum(least, (shingles[i:i + 1024, None] * ODD[0, :minima] + ODD[1, :minima]).min(0))
     return np.ascontiguousarray(mixed(least).astype(np.uint16)).view(np.int64)
 
 
@@ -83,7 +86,7 @@ def text_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"), sets.alias("s")).select("row", "doc_id", "text_key", "s.*")
 
 
-def estimated_percent(a: Column, b: Column) -> Column:
+def estimated_percent(a: Column, b: Column, minima: int = BANDS * ROWS) -> Column:
     """Similarity of two signatures: the share of equal 16-bit values, less the matches expected by chance."""
     def differ(z: Column) -> Column:
         for n in (8, 4, 2, 1):  # gathers the 16 bits of each value in its lowest one
@@ -92,7 +95,7 @@ def estimated_percent(a: Column, b: Column) -> Column:
 
     different = F.aggregate(F.zip_with(a, b, lambda x, y: differ(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     chance = 2.0**-BITS
-    return 100 * ((1 - different / (BANDS * ROWS)) - chance) / (1 - chance)
+    return 100 * ((1 - different / minima) - chance) / (1 - chance)
 
 
 def confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -113,17 +116,22 @@ def confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, p
     return checkpointed(both.select("u", "v", F.pandas_udf(shared, "long")("u_text", "v_text").alias("shared")).distinct())
 
 
-def lone_shingles(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """(node, lone): how many shingles of each node no other of the nodes has."""
+def shingle_facts(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """(node, lone, fine): how many shingles of each node no other of the nodes has, and a longer signature."""
     def hashes(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingle_hashes(t, width).view(np.int64))
 
-    used = broadcast_if_small(nodes)
+    def longer(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: signature(shingle_hashes(t, width), FINE))
+
+    used = broadcast_if_small(nodes.select("node", "doc_id", "text_key"))
     texts = docs.select("text", F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"))
-    texts = texts.join(used, used["doc_id"].eqNullSafe(texts["_id"]) & (used["text_key"] == texts["_key"]))
+    texts = texts.join(used, used["doc_id"].eqNullSafe(texts["_id"]) & (used["text_key"] == texts["_key"])).select("node", "text")
     each = texts.select("node", F.explode(F.pandas_udf(hashes, "array<long>")("text")).alias("shingle"))
     once = each.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-    return once.groupBy("node").agg(F.count(F.lit(1)).alias("lone"))
+    lone = once.groupBy("node").agg(F.count(F.lit(1)).alias("lone"))
+    fine = texts.select("node", F.pandas_udf(longer, "array<long>")("text").alias("fine")).dropDuplicates(["node"])
+    return fine.join(lone, "node", "left").withColumn("lone", F.coalesce("lone", F.lit(0)))
 
 
 def links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
@@ -146,24 +154,30 @@ def links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFr
 
     # What is left: bands whose members are in several groups, and more than the one pair already compared.
     state = pivots.join(groups.toDF("node", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
-    state = state.join(sized.select(F.col("u").alias("node"), (F.col("n_v") - F.col("shared")).alias("lacks")), "node", "left")
-    state = checkpointed(state.withColumn("lacks", F.when(F.col("node") == F.col("pivot"), 0).otherwise(F.col("lacks"))))
+    state = state.join(sized.select(F.col("u").alias("node"), "shared"), "node", "left")
+    state = checkpointed(state)
     open_ = bands.join(state, "node")
     mixed_bands = open_.groupBy("band", "key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("band", "key")
     open_ = checkpointed(open_.join(mixed_bands, ["band", "key"]))
-    left = checkpointed(open_.select("node").distinct().join(nodes.select("node", "doc_id", "text_key", "n_shingles"), "node"))
-    facts = left.select("node", "n_shingles").join(lone_shingles(docs, left, width), "node", "left").withColumn("lone", F.coalesce("lone", F.lit(0)))
+    left = checkpointed(open_.select("node").distinct().join(nodes.select("node", "doc_id", "text_key", "n_shingles", "signature"), "node"))
+    facts = left.select("node", "n_shingles", "signature").join(shingle_facts(docs, left, width), "node")
     # A node whose own lone shingles are too many for any partner is alone.
     facts = facts.where(F.col("lone") * 100 <= (100 - percent) * F.col("n_shingles"))
-    open_ = checkpointed(open_.join(facts, "node").select("band", "key", "node", "pivot", "group", "lacks", "n_shingles", "lone"))
+    open_ = checkpointed(open_.join(facts, "node").select("band", "key", "node", "pivot", "group", "shared", "n_shingles", "lone", "signature", "fine"))
     a, b = open_.alias("a"), open_.alias("b")
-    gap = F.when(F.col("a.pivot") == F.col("b.pivot"), F.coalesce(F.abs(F.col("a.lacks") - F.col("b.lacks")), F.lit(0))).otherwise(0)
+    # With the same pivot, what two nodes share lies within it or among what both have besides; a pivot shares all of itself.
+    within = lambda t: F.when(F.col(f"{t}.node") == F.col(f"{t}.pivot"), F.col(f"{t}.n_shingles")).otherwise(F.col(f"{t}.shared"))
+    besides = lambda t: F.col(f"{t}.n_shingles") - within(t) - F.col(f"{t}.lone")
+    gaps = F.abs(within("a") - within("b")) + F.abs(besides("a") - besides("b"))
+    gap = F.when(F.col("a.pivot") == F.col("b.pivot"), F.coalesce(gaps, F.lit(0))).otherwise(0)
     differ = F.col("a.lone") + F.col("b.lone") + gap
     close = (100 + percent) * differ <= (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
     apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.group") != F.col("b.group"))
     fresh = ~((F.col("a.pivot") == F.col("b.node")) | (F.col("b.pivot") == F.col("a.node")))
     same_band = (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-    pairs = a.join(b, same_band & apart & fresh & close).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
+    first_band = F.array_position(F.zip_with("a.signature", "b.signature", lambda x, y: x == y), True) == F.col("a.band") + 1
+    likely = estimated_percent(F.col("a.fine"), F.col("b.fine"), FINE) >= percent - FINE_MARGIN
+    pairs = a.join(b, same_band & apart & fresh & close & first_band & likely).select(F.col("a.node").alias("u"), F.col("b.node").alias("v"))
     second = confirmed(docs, nodes, pairs, width, percent)
     second = second.join(counts.toDF("u", "n_u"), "u").join(counts.toDF("v", "n_v"), "v").where(similar)
     return groups.unionAll(second.select("u", "v"))
