@@ -23,6 +23,8 @@ from campaignwatch.llm.common import broadcast_if_small, checkpointed, lower_asc
 from campaignwatch.session import fresh_dir
 
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The same words before lower-casing.
+TERM_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 10
 DOCUMENT = ["doc_id", "text_key"]
 
@@ -79,8 +81,10 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 def confirmed(docs: DataFrame, found: DataFrame, windows: DataFrame) -> DataFrame:
     """The windows of each aligned item that the document holds word for word."""
     near = found.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("item", "origin")).alias("found"))
-    near = broadcast_if_small(checkpointed(near), 5_000)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), "text")
+    # Only texts with something found are moved, as long as their keys are few enough to send to all.
+    keys = broadcast_if_small(checkpointed(found.select(*DOCUMENT).distinct()))
+    texts = texts.join(keys, keys["doc_id"].eqNullSafe(texts["_id"]) & (keys["text_key"] == texts["_key"]), "left_semi")
     texts = texts.join(near, near["doc_id"].eqNullSafe(texts["_id"]) & (near["text_key"] == texts["_key"]))
     texts = texts.dropDuplicates(DOCUMENT).select(*DOCUMENT, terms(F.col("text")).alias("doc_words"), F.explode("found").alias("at"))
     per_item = windows.groupBy("item").agg(F.first("item_id").alias("item_id"), F.collect_list(F.struct("start", "words")).alias("windows"))
@@ -113,7 +117,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     items = hits.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     found = words.join(items, same(words, items, DOCUMENT)).select(words["doc_id"].alias("_id"), words["text_key"].alias("_key"), "n_hit", "items")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                       F.regexp_count(lower_ascii(F.coalesce("text", F.lit(""))), F.lit(TERM)).cast("long").alias("n_words"))
+                       F.regexp_count(F.coalesce("text", F.lit("")), F.lit(TERM_ANY_CASE)).cast("long").alias("n_words"))
     out = rows.join(found, rows["doc_id"].eqNullSafe(found["_id"]) & (rows["text_key"] == found["_key"]), "left")
     return out.select("doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                       F.coalesce("items", F.array().cast("array<string>")).alias("items"))
