@@ -84,7 +84,7 @@ def report_rows(results: DataFrame, metadata: DataFrame, run_ts) -> DataFrame:
 
 def failed_run_rows(clients: DataFrame, error: str, run_ts) -> DataFrame:
     """Report rows for a run that raised: one CRITICAL pipeline_execution check per client."""
-    msg = error.replace("\\", "\\\\").replace('"', '\\"').replace("\n", " ")[:500]
+    msg = error.replace("\\", "\\\\").replace('"', '\\"').replace("\n", " ")
     check = F.struct(
         F.lit("pipeline_execution").alias("check"),
         F.lit("CRITICAL").alias("severity"),

@@ -155,14 +155,3 @@ def raw_table_names(deployments: DataFrame) -> DataFrame:
         F.concat(F.col("dataset_prefix"), F.lit("_raw."), F.col("table_name")).alias("qualified_name"),
         F.concat(F.col("dataset_prefix"), F.lit("_marts")).alias("mart_layer"),
     )
-
-
-def client_categories(deployments: DataFrame) -> DataFrame:
-    """Per client: which source categories are configured."""
-    cats = F.transform("sources", lambda s: s["category"])
-    return deployments.select(
-        "client_id",
-        F.array_contains(cats, WEB).alias("has_web"),
-        F.array_contains(cats, ADS).alias("has_ads"),
-        F.array_contains(cats, BOOKINGS).alias("has_bookings"),
-    )

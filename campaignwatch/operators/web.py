@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignwatch.functions import event_param, money, round_money, stable_bucket
@@ -116,37 +116,29 @@ def web_daily(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFr
     )
 
 
-def web_daily_approx(
-    events: DataFrame, start=DEFAULT_START, end=DEFAULT_END, rsd: float = 0.02, exact_below: int = 200
-) -> DataFrame:
-    """The daily web feed with HyperLogLog++ estimates of the distinct counts.
+def web_daily_approx(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END, lg_size: int = 14) -> DataFrame:
+    """The daily web feed with its distinct counts estimated by HyperLogLog sketches.
 
-    Every group is first counted in one aggregation with fixed-size sketches
-    (one shuffle, one sketch per group and task) instead of the exact
-    three-step plan; purchases and revenue stay exact.  A sketch can be off
-    by a unit on a tiny group, which is a large relative error, so groups
-    whose estimates are all below ``exact_below`` are recounted exactly from
-    their own events.  The large groups, which carry most of the events,
-    keep their estimates, whose relative error at ``rsd=0.02`` stays within
-    a few percent.
+    One aggregation over the events with a sketch per count, group and task,
+    instead of the exact three-step plan.  A sketch of ``2**lg_size`` registers
+    lists the ids of small groups and is within a few percent on large ones.
+    Purchases and revenue stay exact.
     """
     flat = normalize_events(scan_event_shards(events, start, end))
     name = F.col("event_name")
     session = F.concat(F.col("user_pseudo_id"), F.lit("\u0001"), F.col("ga_session_id").cast("string"))
-    sketch = flat.groupBy(*FEED_KEYS).agg(
-        F.approx_count_distinct(session, rsd).alias("sessions"),
-        F.approx_count_distinct("user_pseudo_id", rsd).alias("users"),
-        F.approx_count_distinct(F.when(name == "first_visit", F.col("user_pseudo_id")), rsd).alias("new_users"),
-        F.approx_count_distinct(F.when(name == "user_engagement", session), rsd).alias("engaged_sessions"),
+
+    def distinct(ids) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(ids, lg_size)), F.lit(0))
+
+    feed = flat.groupBy(*FEED_KEYS).agg(
+        distinct(session).alias("sessions"),
+        distinct(F.col("user_pseudo_id")).alias("users"),
+        distinct(F.when(name == "first_visit", F.col("user_pseudo_id"))).alias("new_users"),
+        distinct(F.when(name == "user_engagement", session)).alias("engaged_sessions"),
         F.count_if(name == "purchase").alias("purchases"),
-        round_money(F.coalesce(F.sum(money("purchase_revenue")), F.lit(0).cast("decimal(28,6)"))).alias(
-            "purchase_revenue"
-        ),
+        round_money(F.coalesce(F.sum(money("purchase_revenue")), F.lit(0).cast("decimal(28,6)"))).alias("purchase_revenue"),
     )
-    small = F.greatest("sessions", "users", "new_users", "engaged_sessions") < exact_below
-    large = sketch.where(~small)
-    exact = web_daily_from_flat(flat.join(sketch.where(small).select(*FEED_KEYS), FEED_KEYS, "left_semi"))
-    feed = large.unionByName(exact)
     return feed.select(
         "client_id", "source_date", F.col("source_date").alias("date"), "source", "medium", "campaign",
         "sessions", "users", "new_users", "engaged_sessions", "purchases", "purchase_revenue",

@@ -275,10 +275,29 @@ class ReportingBuild:
         }
         if full_run:
             out["expected_marts"] = Q.expected_marts_check(self.settings, built)
-            has_source = self.deployments.where(F.size("sources") > 0).select("client_id")
-            out["divergence"] = Q.watermark_divergence_check(self.watermarks).join(has_source, "client_id", "left_semi")
+            out["divergence"] = self.divergence_check()
         return out
 
+    # Single checks from their own inputs, for use without the whole suite.
+    def expected_marts_check(self) -> DataFrame:
+        return Q.expected_marts_check(self.settings, self.built)
+
+    def divergence_check(self) -> DataFrame:
+        has_source = self.deployments.where(F.size("sources") > 0).select("client_id")
+        return Q.watermark_divergence_check(self.watermarks).join(has_source, "client_id", "left_semi")
+
+    def alignment_check(self) -> DataFrame:
+        clients = self.built.where(F.col("mart") == "daily_performance").select("client_id")
+        return Q.presentation_alignment_check(Q.mart_profile(self.daily_performance, "daily_performance"), clients, self.settings, self.as_of)
+
+    def anomaly_check(self) -> DataFrame:
+        clients = self.built.where(F.col("mart") == "daily_performance").select("client_id")
+        return Q.spend_anomaly_check(self.anomaly_scores(), clients, self.windows)
+
+    def flag_check(self) -> DataFrame:
+        clients = self.built.where(F.col("mart") == "reconciliation").select("client_id")
+        return Q.reconciliation_flag_check(self.reconciliation, clients, self.windows, self.settings)
+
     def quality_check_run(self, **kw) -> DataFrame:
         c = self.checks(**kw)
         results = Q.check_results(

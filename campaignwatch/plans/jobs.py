@@ -184,15 +184,15 @@ def window_totals(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- checks -----------------------------------------------------------------
 def expected_marts_check(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, staged=True).checks()["expected_marts"]
+    return _build(spark, root).expected_marts_check()
 
 
 def watermark_divergence_check(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, staged=True).checks()["divergence"]
+    return _build(spark, root).divergence_check()
 
 
 def presentation_alignment_check(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, staged=True).checks()["presentation_alignment"]
+    return _build(spark, root).alignment_check()
 
 
 def mart_row_count_check(spark: SparkSession, root: str) -> DataFrame:
@@ -208,11 +208,11 @@ def spend_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_anomaly_check(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, staged=True).checks()["spend_anomaly"]
+    return _build(spark, root, staged=True).anomaly_check()
 
 
 def reconciliation_flag_check(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, staged=True).checks()["reconciliation_flags"]
+    return _build(spark, root, staged=True).flag_check()
 
 
 def quality_check_run(spark: SparkSession, root: str) -> DataFrame:

@@ -188,3 +188,40 @@ def test_incident_state_ignores_late_copies(spark, scratch):
     state = IncidentState(Warehouse(spark, f"{scratch}/i"))
     state.start_stream(stream).awaitTermination()
     assert same(state.result(spark), A.alert_incidents(A.alert_decisions(reports)))
+
+
+def only(inputs, *clients):
+    return Inputs(inputs.deployments.where(F.col("client_id").isin(*clients)), inputs.web_events, inputs.ad_daily, inputs.bookings)
+
+
+def test_a_run_replaces_only_its_own_clients(spark, scratch):
+    root = data_dir("sf0.001")
+    inputs = Inputs.read(spark, root)
+    booked = [r.client_id for r in inputs.deployments.where("exists(sources, s -> s.category = 'booking_system')").orderBy("client_id").limit(1).collect()]
+    plain = [r.client_id for r in inputs.deployments.where("NOT exists(sources, s -> s.category = 'booking_system')").orderBy("client_id").limit(1).collect()]
+    params = runs.RunParams(run_ts=dt.datetime(2026, 11, 1, 7, tzinfo=UTC))
+    # Without any booking client the funnel mart is empty, and the run still succeeds.
+    first = runs.nightly_run(spark, only(inputs, *plain), Warehouse(spark, scratch), params).collect()
+    assert [r.pipeline_status for r in first] == ["success"]
+    runs.nightly_run(spark, only(inputs, *booked), Warehouse(spark, scratch), params)
+    have = {r.client_id for r in Warehouse(spark, scratch).existing_marts("daily_performance").collect()}
+    assert have == {*plain, *booked}
+
+
+def test_checks_only_run_keeps_clients_with_empty_marts(spark):
+    root = data_dir("sf0.001")
+    full = {(r.client_id, r.check) for r in jobs.quality_check_run(spark, root).collect()}
+    again = {(r.client_id, r.check) for r in jobs.checks_only_run(spark, root).collect()}
+    assert again <= full
+    assert {check for _, check in full - again} == {"expected_marts_built", "source_watermark_divergence"}
+    assert {client for client, _ in again} == {client for client, check in full if check not in ("expected_marts_built", "source_watermark_divergence")}
+
+
+def test_later_runs_cover_later_days():
+    late = runs.RunParams(run_ts=dt.datetime(2026, 12, 3, 5, tzinfo=UTC)).build_kwargs()
+    assert late["as_of"] == dt.date(2026, 12, 3) and late["end"] == dt.date(2026, 12, 2)
+
+
+def test_expected_marts_check_reads_no_events(spark):
+    plan = jobs.expected_marts_check(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "deployments.parquet" in plan and "web_events" not in plan
