@@ -18,12 +18,12 @@ is ``und``; repeated rows get equal results.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +34,17 @@ HASH_BITS = 15
 MAX_WORD = 24
 CHAIN_WORDS = 128
 UNKNOWN = "und"
-WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+WORDS = re.compile(r"[^\W\d_]+")
 PASSES = 40
 BATCH_WORDS = 200_000
 
 
+def words_in(text: str | None) -> list[str]:
+    """Lower-cased words; none if there is no letter, as in signs like fractions."""
+    words = WORDS.findall(text.lower()) if text else []
+    return words if any(c.isalpha() for w in words for c in w) else []
+
+
 def word_features(word: str, lexicons: dict[str, int]) -> list[int]:
     """Hashed affixes, n-grams and lexicon marks of a word."""
     w = f"^{word[:MAX_WORD]}$"
@@ -127,7 +133,7 @@ def fit_tagger(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: in
     passages = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     passages = passages.select(key.alias("key"), "lang", F.substring("text", start.cast("int"), F.lit(chars)).alias("text"))
     rows = passages.orderBy("key", "lang").limit(documents).collect()
-    rows = [(r.lang, ws) for r in rows if (ws := WORDS.findall(r.text.lower())[1:-1])]
+    rows = [(r.lang, ws) for r in rows if (ws := words_in(r.text)[1:-1])]
     if not rows:
         return None
     labels = sorted({lang for lang, _ in rows})
@@ -151,7 +157,7 @@ def predict_language(docs: DataFrame, tagger: WordTagger | None) -> Column:
         for texts in batches:
             totals = np.zeros((len(texts), len(fitted.labels)))
             held, owners, size = [], [], 0
-            words_of = [WORDS.findall(t.lower()) if t else [] for t in texts]
+            words_of = list(map(words_in, texts))
             for i, words in enumerate([*words_of, None]):
                 if held and (words is None or size + len(words) > BATCH_WORDS):
                     add_chains(fitted, held, owners, totals)
