@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -31,6 +30,7 @@ SAMPLE_DOCUMENTS = 1500
 SAMPLE_CHARS = 300
 LEXICON_WORDS = 300
 HASH_BITS = 15
+NO_FEATURE = 2**HASH_BITS
 MAX_WORD = 24
 CHAIN_WORDS = 128
 UNKNOWN = "und"
@@ -45,14 +45,33 @@ def words_in(text: str | None) -> list[str]:
     return words if any(c.isalpha() for w in words for c in w) else []
 
 
-def word_features(word: str, lexicons: dict[str, int]) -> list[int]:
-    """Hashed affixes, n-grams and lexicon marks of a word."""
-    w = f"^{word[:MAX_WORD]}$"
-    found = [f"p{w[:n]}" for n in (2, 3, 4)] + [f"s{w[-n:]}" for n in (2, 3, 4)] + [w[i:i + n] for n in (1, 2, 3) for i in range(len(w) - n + 1)]
-    if word in lexicons:
-        found.append(f"l{lexicons[word]}")
-    # CRC keeps features the same in every Python process.
-    return list({crc32(x.encode()) & (2**HASH_BITS - 1) for x in found})
+def word_features(words: list[str], lexicons: dict[str, int]) -> np.ndarray:
+    """Hashed affixes, n-grams and lexicon marks, one row per word; ``NO_FEATURE`` fills the places a word leaves free."""
+    n, end = len(words), np.minimum([len(w) for w in words], MAX_WORD) + 1
+    letters = np.zeros((n, MAX_WORD + 2), np.uint64)
+    letters[:, 1:-1] = np.array(words, f"U{MAX_WORD}").view(np.uint32).reshape(n, MAX_WORD)
+    letters[:, 0], letters[np.arange(n), end] = ord("^"), ord("$")
+    letters = letters[:, :max(4, end.max() + 1)]
+
+    def hashed(kind: int, grams: list[np.ndarray]) -> np.ndarray:
+        h = np.uint64(kind)
+        for letter in grams:
+            h = (h + letter) * np.uint64(0x9E3779B97F4A7C15)
+            h = h ^ (h >> np.uint64(29))
+        return (h * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - HASH_BITS)).astype(np.int32)
+
+    found = []
+    for size in (1, 2, 3):
+        last = letters.shape[1] - size + 1
+        grams = hashed(size, [letters[:, i:last + i] for i in range(size)])
+        found.append(np.where(np.arange(last) + size - 1 <= end[:, None], grams, NO_FEATURE))
+    for size in (2, 3, 4):
+        # An affix longer than its word is padded.
+        tail = np.take_along_axis(letters, np.maximum(end[:, None] - np.arange(size), 0), 1)
+        found += [hashed(10 + size, list(letters[:, :size].T))[:, None], hashed(20 + size, list(tail.T))[:, None]]
+    marks = np.array([lexicons.get(w, -1) for w in words])
+    found.append(np.where(marks >= 0, hashed(30, [marks.astype(np.uint64)]), NO_FEATURE)[:, None])
+    return np.concatenate(found, 1)
 
 
 def forward_backward(scores: np.ndarray, length: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -79,7 +98,7 @@ class WordTagger:
 
     def __init__(self, labels: list[str], lexicons: dict[str, int]):
         self.labels, self.lexicons = labels, lexicons
-        self.weights = np.zeros((2**HASH_BITS, len(labels)), np.float32)
+        self.weights = np.zeros((NO_FEATURE + 1, len(labels)), np.float32)
         self.transitions = np.zeros((len(labels), len(labels)), np.float32)
         self.known: dict[str, int] = {}
         self.scores = np.zeros((1024, len(labels)), np.float32)
@@ -87,8 +106,8 @@ class WordTagger:
     def fit(self, sequences: list[tuple[list[str], list[int]]], passes: int = PASSES) -> WordTagger:
         """Maximises the likelihood of labelled sequences by Adam on the whole sample."""
         vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for ws, _ in sequences for w in ws))}
-        features = [word_features(w, self.lexicons) for w in vocabulary]
-        owner, feature = np.repeat(np.arange(len(features)), list(map(len, features))), np.concatenate(features)
+        features = word_features(list(vocabulary), self.lexicons)
+        owner, feature = np.nonzero(features != NO_FEATURE)[0], features[features != NO_FEATURE]
         longest, k = max(len(ws) for ws, _ in sequences), len(self.labels)
         length = np.array([len(ws) for ws, _ in sequences])
         word, truth = np.zeros((len(sequences), longest), int), np.zeros((len(sequences), longest, k), np.float32)
@@ -103,7 +122,7 @@ class WordTagger:
             p = forward_backward(emit, length, self.transitions)
             error = truth - p
             by_word = np.stack([np.bincount(word.ravel(), error[:, :, j].ravel(), len(features)) for j in range(k)], 1)
-            slope = np.stack([np.bincount(feature, by_word[owner, j], 2**HASH_BITS) for j in range(k)], 1) / total - 1e-6 * self.weights
+            slope = np.stack([np.bincount(feature, by_word[owner, j], NO_FEATURE + 1) for j in range(k)], 1) / total - 1e-6 * self.weights
             # Expected transitions under the present model, from neighbouring marginals.
             joint = p[:, :-1, :, None] * np.exp(self.transitions)[None, None] * p[:, 1:, None, :]
             joint /= np.maximum(joint.sum((2, 3), keepdims=True), 1e-9)
@@ -117,12 +136,15 @@ class WordTagger:
         """Rows of ``scores`` for words; new words are scored once and remembered, up to a million."""
         if len(self.known) > 1_000_000:
             self.known.clear()
+            self.scores[:] = 0
         new = [w for w in set(words) if w not in self.known]
-        for w in new:
-            i = self.known[w] = len(self.known)
-            if i >= len(self.scores):
+        for i in range(0, len(new), 4096):
+            part, known = new[i:i + 4096], len(self.known)
+            while known + len(part) > len(self.scores):
                 self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-            self.scores[i] = self.weights[word_features(w, self.lexicons)].sum(0)
+            for column in word_features(part, self.lexicons).T:
+                self.scores[known:known + len(part)] += self.weights[column]
+            self.known.update(zip(part, range(known, known + len(part))))
         return np.fromiter(map(self.known.__getitem__, words), int, len(words))
 
 
