@@ -200,7 +200,9 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
 
 
 def without_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """One document of each group of near duplicates."""
-    kept = near_duplicates(docs, width, percent).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    once = docs.withColumn("_text", F.xxhash64("text"))
-    return once.join(kept, once["doc_id"].eqNullSafe(kept["_id"]) & (once["_text"] == kept["_key"]), "left_semi").drop("_text")
+    """One document of each group of near duplicates; rows with equal doc_id and text are one document."""
+    keys = {"_text": F.col("text_key"), "_row": F.xxhash64("doc_id", "text_key")}
+    kept = near_duplicates(docs, width, percent).where("kept").select(*[c.alias(name) for name, c in keys.items()])
+    keyed = docs.withColumn("_text", F.xxhash64("text")).withColumn("_row", F.xxhash64("doc_id", "_text"))
+    # Both steps use the same keys, so texts are moved once.
+    return keyed.join(kept, [*keys], "left_semi").dropDuplicates([*keys]).drop(*keys)

@@ -67,6 +67,17 @@ def test_one_row_stays_of_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "e f g h"), (2, "e f g h")], "doc_id long, text string")
     assert sum(r.kept for r in near_dedup.near_duplicates(docs).collect()) == 2
     assert near_dedup.near_duplicates(docs.limit(0)).collect() == []
+    assert sorted(r.text for r in near_dedup.without_near_duplicates(docs).collect()) == ["a b c d", "e f g h"]
+
+
+def test_large_sets_in_one_crowded_band(spark):
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(9999)}" for _ in range(900)]
+    # Made-up near copies, longer than the hashes kept of a set, in two lines that differ in a run of words.
+    texts = [" ".join([*base[:800], *(f"{line}{i}" for i in range(cut)), *base[800 + cut:], f"end{n}"]) for line in "yz" for cut in (60, 90) for n in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = by_pairs(list(enumerate(texts)), 5, 88)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs, 5, 88).collect()} == want
 
 
 def test_components_of_a_long_chain(spark):
