@@ -179,15 +179,18 @@ def predict_language(docs: DataFrame, tagger: WordTagger | None) -> Column:
         for texts in batches:
             totals = np.zeros((len(texts), len(fitted.labels)))
             held, owners, size = [], [], 0
-            words_of = list(map(words_in, texts))
-            for i, words in enumerate([*words_of, None]):
-                if held and (words is None or size + len(words) > BATCH_WORDS):
+            # Texts are split one by one, so that only the words of one group are held.
+            for i, text in enumerate(texts):
+                words = words_in(text)
+                if held and size + len(words) > BATCH_WORDS:
                     add_chains(fitted, held, owners, totals)
                     held, owners, size = [], [], 0
                 if words:
                     held.append(words)
                     owners.append(i)
                     size += len(words)
+            if held:
+                add_chains(fitted, held, owners, totals)
             best, n = totals.argmax(1), totals.sum(1)
             yield pd.DataFrame({"lang": np.where(n > 0, np.array(fitted.labels, object)[best], UNKNOWN),
                                 "score": np.where(n > 0, totals.max(1) / np.maximum(n, 1e-9), 0.0).clip(0, 1)})
