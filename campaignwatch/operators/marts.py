@@ -333,3 +333,18 @@ def kpi_summary(
         nsr.alias("no_show_rate"),
         F.col("flag_count").alias("reconciliation_flag_count"),
     )
+
+
+def compare_kpis(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """One row per client and KPI: its value in two scorecards and the signed change in percent."""
+    names = [c for c in current.columns if c not in ("client_id", "rolling_window_days", "window_start", "window_end")]
+
+    def long(df: DataFrame, value: str) -> DataFrame:
+        figures = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias(value)) for n in names])
+        return df.select("client_id", F.col("window_start").alias("previous_start"), F.col("window_end").alias("previous_end"), F.inline(figures))
+
+    now = long(current, "current_value").select("client_id", "metric", "current_value")
+    old, new = F.col("previous_value"), F.col("current_value")
+    return now.join(long(previous, "previous_value"), ["client_id", "metric"]).select(
+        "client_id", "metric", "previous_start", "previous_end", "current_value", "previous_value",
+        round_half_away(F.try_divide(new - old, old) * 100, 2).alias("change_pct"))

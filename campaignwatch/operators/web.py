@@ -32,11 +32,12 @@ def _defaulted(c, placeholder: str):
     return F.coalesce(F.nullif(c, F.lit("")), F.lit(placeholder))
 
 
-def normalize_events(events: DataFrame) -> DataFrame:
+def normalize_events(events: DataFrame, *more: Column) -> DataFrame:
     """One flat row per event: parsed day, defaulted acquisition, revenue, session id.
 
     Attribution is the device's first acquisition (``traffic_source``), not
-    the session's.  A malformed ``event_date`` fails the query.
+    the session's.  A malformed ``event_date`` fails the query.  ``more`` are
+    further columns to keep.
     """
     ts = F.col("traffic_source")
     return events.select(
@@ -49,6 +50,7 @@ def normalize_events(events: DataFrame) -> DataFrame:
         "event_name",
         F.col("ecommerce")["purchase_revenue_in_usd"].alias("purchase_revenue"),
         event_param("event_params", "ga_session_id", "int_value").alias("ga_session_id"),
+        *more,
     )
 
 

@@ -199,6 +199,13 @@ class ReportingBuild:
             self.daily_performance, self.client_web_feed, self.reconciliation, funnel, self.windows, self.offsets
         )
 
+    def kpi_comparison(self) -> DataFrame:
+        """Each scorecard figure beside that of the equally long period before its window."""
+        days = F.col("rolling_window_days").cast("int")
+        before = self.windows.withColumns({"window_start": F.date_sub("window_start", days), "window_end": F.date_sub("window_start", 1)})
+        previous = M.kpi_summary(self.daily_performance, self.client_web_feed, self.reconciliation, self.booking_funnel, before, self.offsets)
+        return M.compare_kpis(self.kpi_summary, previous)
+
     def use(self, name: str, df: DataFrame) -> None:
         """Continue from ``df`` (for example a mart read back from storage) for stage ``name``."""
         self.__dict__[name] = df

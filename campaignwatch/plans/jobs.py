@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignwatch.operators import alerts as A
+from campaignwatch.operators import arrivals as R
 from campaignwatch.operators import marts as M
 from campaignwatch.operators import settings as S
 from campaignwatch.operators import web as W
@@ -373,3 +374,25 @@ def ad_extraction_lag(spark: SparkSession, root: str) -> DataFrame:
     from campaignwatch.operators.freshness import ad_extraction_lag as lag
 
     return lag(read_table(spark, root, "ad_daily"))
+
+
+# ---- web traffic by landing day, session tags and booking channel ------------------
+def web_daily_by_landing_day(spark: SparkSession, root: str) -> DataFrame:
+    return R.web_daily_by_landing_day(read_table(spark, root, "web_events"))
+
+
+def session_campaign_daily(spark: SparkSession, root: str) -> DataFrame:
+    return R.session_campaign_daily(read_table(spark, root, "web_events"))
+
+
+def first_report_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return R.first_report_restatement(*[read_table(spark, root, t) for t in ("web_events", "ad_daily", "bookings")])
+
+
+def booking_channel_match(spark: SparkSession, root: str) -> DataFrame:
+    clients = _build(spark, root).clients_with(S.WEB, S.BOOKINGS)
+    return R.booking_channel_match(channel_sessions(spark, root), read_table(spark, root, "bookings"), clients)
+
+
+def kpi_period_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return _build(spark, root, staged=True).kpi_comparison()

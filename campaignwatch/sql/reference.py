@@ -803,6 +803,89 @@ FROM a GROUP BY client_id, platform
 """
 
 
+WEB_DAILY_BY_LANDING_DAY = _q(
+    WEB.replace("AS sid\n", "AS sid, (ingested_at AT TIME ZONE 'UTC')::DATE AS landing_date\n")
+    .replace("source_date AS date, source, medium, campaign,",
+             "source, medium, campaign, landing_date, (landing_date - source_date)::BIGINT AS lag_days,")
+    .replace("GROUP BY client_id, source_date, source, medium, campaign", "GROUP BY ALL"),
+    "SELECT * FROM web",
+)
+
+BOOKING_CHANNEL_MATCH = _q(
+    SETTINGS + "," + WEB + """,
+ch AS (SELECT client_id, source_date, source || ' / ' || medium AS channel, sum(sessions)::BIGINT AS sessions FROM web GROUP BY ALL),
+bk AS (SELECT client_id, source_date, acquisition_channel AS channel, sum(appointments_booked) AS booked,
+         sum(appointments_completed) AS completed, sum(no_shows) AS no_shows, round(sum(booking_revenue::DECIMAL(18,6)), 2)::DOUBLE AS revenue
+       FROM bookings GROUP BY ALL)""",
+    """
+SELECT client_id, source_date, channel,
+  CASE WHEN ch.sessions IS NULL THEN 'bookings_only' WHEN bk.client_id IS NULL THEN 'web_only' ELSE 'both' END AS match_status,
+  coalesce(sessions, 0)::BIGINT AS sessions, coalesce(booked, 0)::BIGINT AS appointments_booked,
+  coalesce(completed, 0)::BIGINT AS appointments_completed, coalesce(no_shows, 0)::BIGINT AS no_shows,
+  CASE WHEN bk.client_id IS NULL THEN 0.0 ELSE revenue END::DOUBLE AS booking_revenue
+FROM ch FULL JOIN bk USING (client_id, source_date, channel)
+WHERE client_id IN (SELECT client_id FROM settings WHERE has_web AND has_bk)""",
+)
+
+
+def _tag(name: str, url: str = "url") -> str:
+    return f"regexp_extract({url}, '^[^?#]*\\?(?:[^#]*?&)??utm_{name}=([^&#]*)', 1)"
+
+
+def _tag_text(name: str, missing: str) -> str:
+    return f"coalesce(nullif(url_decode(replace({_tag(name)}, '+', ' ')), ''), '{missing}') AS {name}"
+
+
+SESSION_CAMPAIGN_DAILY = f"""
+WITH e AS (
+  SELECT client_id, user_pseudo_id, strptime(event_date, '%Y%m%d')::DATE AS day, event_ts, event_name,
+    ecommerce.purchase_revenue_in_usd::DECIMAL(18,6) AS revenue,
+    (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value.int_value AS sid,
+    (list_filter(event_params, lambda p: p.key = 'page_location'))[1].value.string_value AS url
+  FROM web_events WHERE strptime(event_date, '%Y%m%d')::DATE BETWEEN {SPAN}
+), s AS (
+  SELECT client_id, user_pseudo_id, sid, min(day) AS source_date, count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+    coalesce(sum(revenue), 0) AS revenue
+  FROM e WHERE sid IS NOT NULL GROUP BY ALL
+), t AS (
+  SELECT client_id, user_pseudo_id, sid, url FROM e WHERE sid IS NOT NULL AND {_tag("source")} || {_tag("medium")} || {_tag("campaign")} <> ''
+  QUALIFY row_number() OVER (PARTITION BY client_id, user_pseudo_id, sid ORDER BY event_ts, url) = 1
+), x AS (
+  SELECT client_id, source_date, {_tag_text("source", "(direct)")}, {_tag_text("medium", "(none)")}, {_tag_text("campaign", "(not set)")}, purchases, revenue
+  FROM s LEFT JOIN t USING (client_id, user_pseudo_id, sid)
+)
+SELECT client_id, source_date, source, medium, campaign, count(*)::BIGINT AS sessions, sum(purchases)::BIGINT AS purchases,
+  round(sum(revenue), 2)::DOUBLE AS purchase_revenue
+FROM x GROUP BY ALL
+"""
+
+
+def _restated(landed: str, table: str, metrics: dict[str, str]) -> str:
+    """Long rows (metric, first, final) of summed columns."""
+    early = f"{landed} < ((source_date + 1)::TIMESTAMP + INTERVAL 7 HOUR) AT TIME ZONE 'UTC'"
+    return " UNION ALL ".join(
+        f"SELECT client_id, source_date, '{m}' AS metric, sum({c}::DECIMAL(18,6)) FILTER (WHERE {early}) AS a, sum({c}::DECIMAL(18,6)) AS b "
+        f"FROM {table} GROUP BY client_id, source_date" for m, c in metrics.items())
+
+
+_SITE = """SELECT client_id, source_date, unnest(['ga4_sessions', 'ga4_purchases', 'ga4_revenue']) AS metric,
+  unnest([sum(sessions)::DECIMAL(28,6), sum(purchases)::DECIMAL(28,6), sum(purchase_revenue::DECIMAL(18,6))::DECIMAL(28,6)]) AS v
+FROM web GROUP BY client_id, source_date"""
+_EARLY_WEB = WEB.replace("  WHERE strptime", "  WHERE ingested_at < (strptime(event_date, '%Y%m%d') + INTERVAL 31 HOUR) AT TIME ZONE 'UTC' AND strptime")
+
+FIRST_REPORT_RESTATEMENT = f"""
+WITH final_web AS (WITH {WEB} {_SITE}), first_web AS (WITH {_EARLY_WEB} {_SITE}),
+r AS (
+  SELECT client_id, source_date, metric, i.v AS a, f.v AS b FROM final_web f LEFT JOIN first_web i USING (client_id, source_date, metric)
+  UNION ALL {_restated("extracted_at", "ad_daily", {"spend": "spend", "platform_conversions": "platform_reported_conversions"})}
+  UNION ALL {_restated("extracted_at", "bookings", {"appointments_booked": "appointments_booked", "booking_revenue": "booking_revenue"})}
+)
+SELECT client_id, source_date, metric, round(a, 2)::DOUBLE AS first_value, round(b, 2)::DOUBLE AS final_value,
+  (round(coalesce(b, 0), 2) - round(coalesce(a, 0), 2))::DOUBLE AS change
+FROM r
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -865,4 +948,8 @@ def reference_sql() -> dict[str, str]:
         "incident_state_stream": ALERT_INCIDENTS,
         "late_event_profile": LATE_EVENT_PROFILE,
         "ad_extraction_lag": AD_EXTRACTION_LAG,
+        "web_daily_by_landing_day": WEB_DAILY_BY_LANDING_DAY,
+        "session_campaign_daily": SESSION_CAMPAIGN_DAILY,
+        "first_report_restatement": FIRST_REPORT_RESTATEMENT,
+        "booking_channel_match": BOOKING_CHANNEL_MATCH,
     }
