@@ -47,6 +47,22 @@ def test_small_groups_of_copies_are_not_cut(spark):
     assert all(len(g) == 1 for g in groups.values())
 
 
+def test_copies_with_different_metadata_stay_together(spark):
+    sizes = [400, 150] + [3] * 600
+    texts = [i for i, n in enumerate(sizes) for _ in range(n)]
+    docs = spark.createDataFrame([(d, f"text {i:04}", "en" if d % 3 else "de", f"s{d % 5}", d % 7 * 100, None) for d, i in enumerate(texts)], SCHEMA)
+    found = shards_of(sharding.kd_shards(docs, shards=5))
+    groups = defaultdict(set)
+    for shard, rows in found.items():
+        for r in rows:
+            groups[texts[r.doc_id]].add(shard)
+    assert all(len(g) == 1 for g in groups.values())
+    assert max(map(len, found.values())) - min(map(len, found.values())) <= 10
+    placed = sharding.shard_documents(docs.drop("shard"), shards=5).groupBy("text").agg({"shard": "min", "doc_id": "count"}).count()
+    pairs = sharding.shard_documents(docs.drop("shard"), shards=5).select("text", "shard").distinct().count()
+    assert placed == pairs == len(sizes)
+
+
 def test_one_text_for_all_is_cut(spark):
     docs = spark.createDataFrame([(i, "same text", None, None, None, None) for i in range(800)], SCHEMA)
     found = shards_of(sharding.kd_shards(docs, shards=8))
