@@ -1,12 +1,15 @@
 """Personal data by bootstrapped contextual extraction.
 
 Fixed rules find e-mail addresses, IP addresses, payment cards and phone
-numbers of standard form.  They are the seeds.  The two words before a seed
-are a pattern, and every identifier-like string that follows the same words is
-an instance of it.  Patterns and instances form a graph that is scored in
-rounds: a pattern is as reliable as the instances it introduces, an instance
-as its best pattern.  Reliable patterns then add the identifiers that no rule
-knows, such as numbers without a country code or spelled-out addresses.
+numbers of standard form.  They are the first seeds.  The one or two words
+before or after a seed are patterns, and every identifier-like string beside
+the same words is an instance of them.  A pattern is reliable if enough of its
+instances are seeds.  In the next round the instances of reliable patterns are
+seeds too, so that contexts in which no rule finds anything can be learned.
+A pattern never confirms its own instances, nor those of patterns with the
+same nearest word, which see the same places in the text.  Reliable patterns add
+the identifiers that no rule knows, such as numbers without a country code or
+spelled-out addresses.
 
 Defined results: null text counts as empty; repeated rows are scanned apart
 but count once in the graph; an empty table gives an empty result.
@@ -39,7 +42,7 @@ DIGITS = re.compile(r"[0-9]")
 # Identifier-like strings that the rules above may miss.
 SPELLED = re.compile(r"(?<!\w)[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]{1,63}){0,4}", re.I)
 NUMBER = re.compile(r"(?<![\w+])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?!\w)")
-SPAN = "struct<kind:int,start:int,end:int,base:boolean,context:string,value:string>"
+SPAN = "struct<kind:int,start:int,end:int,base:boolean,contexts:array<string>,value:string>"
 
 
 def luhn(digits: str) -> bool:
@@ -92,10 +95,14 @@ def likely_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int
     return out
 
 
-def context(text: str, start: int) -> str | None:
-    """The two words before a position, lower-cased and without punctuation."""
-    words = [w.strip(".,:;!?()[]\"'").lower() for w in text[max(0, start - CONTEXT_CHARS):start].split()[-2:]]
-    return " ".join(words) if len(words) == 2 and all(words) and not any(DIGITS.search(w) for w in words) else None
+def contexts(text: str, start: int, end: int) -> list[str]:
+    """The one and two words before and after a span, lower-cased and without punctuation; ``_`` stands for the span."""
+    def words(part: str) -> list[str]:
+        return [w for x in part.split() if (w := x.strip(".,:;!?()[]\"'").lower())]
+
+    before, after = words(text[max(0, start - CONTEXT_CHARS):start])[-2:], words(text[end:end + CONTEXT_CHARS])[:2]
+    found = [[*before[-n:], "_"] for n in (1, 2) if len(before) >= n] + [["_", *after[:n]] for n in (1, 2) if len(after) >= n]
+    return [" ".join(ws) for ws in found if not any(DIGITS.search(w) for w in ws)]
 
 
 def find_spans(texts: pd.Series) -> pd.Series:
@@ -103,25 +110,31 @@ def find_spans(texts: pd.Series) -> pd.Series:
         text = text or ""
         base = base_spans(text)
         found = [(*s, True) for s in base] + [(*s, False) for s in likely_spans(text, base)]
-        return [{"kind": k, "start": a, "end": b, "base": fixed, "context": context(text, a), "value": text[a:b]} for k, a, b, fixed in found]
+        return [{"kind": k, "start": a, "end": b, "base": fixed, "contexts": contexts(text, a, b), "value": text[a:b]} for k, a, b, fixed in found]
 
     return texts.map(spans, na_action=None)
 
 
 def reliable_patterns(found: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS, min_score: float = MIN_SCORE) -> DataFrame:
-    """(kind, context) of the patterns whose instances are mostly identifiers.  found: kind, context, value, base."""
-    edges = found.where(F.col("context").isNotNull())
-    edges = checkpointed(edges.groupBy("kind", "context", F.xxhash64("value").alias("value")).agg(F.max("base").alias("base")))
-    scored = edges.withColumn("score", F.col("base").cast("double"))
+    """(kind, context) of the patterns whose instances are mostly identifiers.  found: kind, contexts, value, base."""
+    edges = found.select("kind", F.explode("contexts").alias("context"), F.xxhash64("value").alias("value"), "base")
+    edges = edges.groupBy("kind", "context", "value").agg(F.max("base").alias("base"))
+    # Patterns with the same nearest word on the same side are one family.
+    edges = checkpointed(edges.withColumn("family", F.xxhash64(F.regexp_extract("context", r"\S+ _$|^_ \S+", 0))))
+    seeds, known = edges.withColumn("seed", F.col("base")), 0
     for left in range(rounds, 0, -1):
-        patterns = scored.groupBy("kind", "context").agg(F.avg("score").alias("pattern"), F.count_if("base").alias("seeds"))
-        patterns = checkpointed(patterns.where(F.col("seeds") >= min_seeds))
-        if left == 1 or patterns.isEmpty():
+        patterns = seeds.groupBy("kind", "context").agg(F.count_if("seed").alias("seeds"), F.count(F.lit(1)).alias("instances"))
+        patterns = patterns.where((F.col("seeds") >= min_seeds) & (F.col("seeds") >= min_score * F.col("instances")))
+        patterns = checkpointed(patterns.select("kind", "context"))
+        # Seeds are never lost, so an equal number means the same patterns.
+        before, known = known, patterns.count()
+        if left == 1 or known == before:
             break
-        best = edges.join(patterns, ["kind", "context"]).groupBy("kind", "value").agg(F.max("pattern").alias("pattern"))
-        scored = edges.join(best, ["kind", "value"], "left")
-        scored = scored.withColumn("score", F.when(F.col("base"), 1.0).otherwise(F.coalesce("pattern", F.lit(0.0))))
-    return patterns.where(F.col("pattern") >= min_score).select("kind", "context")
+        # With two families, an instance is confirmed for all patterns; with one, for those outside it.
+        confirmed = edges.join(patterns, ["kind", "context"]).groupBy("kind", "value").agg(F.min("family").alias("low"), F.max("family").alias("high"))
+        other = (F.col("low") != F.col("high")) | (F.col("low") != F.col("family"))
+        seeds = edges.join(confirmed, ["kind", "value"], "left").withColumn("seed", F.col("base") | F.coalesce(other, F.lit(False)))
+    return patterns
 
 
 def personal_data(docs: DataFrame, **options) -> DataFrame:
@@ -130,8 +143,8 @@ def personal_data(docs: DataFrame, **options) -> DataFrame:
     rows = checkpointed(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", find("text").alias("found")))
     spans = rows.select("row", F.explode("found").alias("s")).select("row", "s.*")
     patterns = reliable_patterns(spans, **options)
-    added = spans.where("NOT base").join(patterns, ["kind", "context"])
-    added = added.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end", "base")).alias("added"))
+    added = spans.where("NOT base").withColumn("context", F.explode("contexts")).join(patterns, ["kind", "context"])
+    added = added.groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end", "base")).alias("added"))
     base = F.transform(F.filter("found", lambda s: s["base"]), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["base"].alias("base")))
     both = F.array_sort(F.when(F.col("added").isNull(), base).otherwise(F.concat(base, "added")))
     return rows.join(added, "row", "left").select("doc_id", both.alias("spans"))

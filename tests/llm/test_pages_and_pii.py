@@ -94,3 +94,20 @@ def test_patterns_find_identifiers_without_a_rule(spark):
     assert [(s.kind, s.start, s.end, s.base) for s in got[20]] == [(3, 18, 30, False)]
     assert got[21] == [] and got[22] == [] and len(got[0]) == 1
     assert pii.personal_data(docs.limit(0)).collect() == []
+
+
+def test_patterns_are_learned_from_patterns(spark):
+    # Made up for the test: no rule knows a number after "my mobile", but some of them also follow "call me at".
+    texts = [f"call me at +1 (555) 010-{1000 + i}" for i in range(40)] + [f"call me at 555 010 {2000 + i}" for i in range(8)]
+    texts += [f"my mobile 555 010 {2000 + i}" for i in range(8)] + ["my mobile 555 010 3000", "the lot 555 010 4000"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: len(r.spans) for r in pii.personal_data(docs).collect()}
+    assert got[56] == 1 and got[57] == 0
+    assert {r.doc_id: len(r.spans) for r in pii.personal_data(docs, rounds=1).collect()}[56] == 0
+
+
+def test_patterns_do_not_confirm_themselves(spark):
+    # Made up for the test: half of the numbers are of no standard form.
+    texts = [f"order number +1 (555) 010-{1000 + i}" for i in range(6)] + [f"order number 555 010 {2000 + i}" for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sum(len(r.spans) for r in pii.personal_data(docs).collect()) == 6
