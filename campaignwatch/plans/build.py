@@ -58,7 +58,7 @@ class ReportingBuild:
         *,
         as_of: dt.date = P.DEFAULT_AS_OF,
         start: dt.date = W.DEFAULT_START,
-        end: dt.date = W.DEFAULT_END,
+        end: dt.date | None = W.DEFAULT_END,
         use_bookings: bool = True,
         fold_case: bool = False,
         shift: bool = True,

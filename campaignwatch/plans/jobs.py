@@ -323,13 +323,13 @@ CUTOFF = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
 def web_daily_incremental(spark: SparkSession, root: str, cutoff=CUTOFF) -> DataFrame:
     from campaignwatch.plans.incremental import web_daily_incremental as run
 
-    return run(spark, read_table(spark, root, "web_events"), _warehouse(spark, "web-incremental"), cutoff)
+    return run(spark, read_table(spark, root, "web_events"), _warehouse(spark, "web-incremental"), cutoff, W.DEFAULT_START, W.DEFAULT_END)
 
 
 def daily_performance_incremental(spark: SparkSession, root: str, cutoff=CUTOFF) -> DataFrame:
     from campaignwatch.plans.incremental import daily_performance_incremental as run
 
-    return run(spark, Inputs.read(spark, root), _warehouse(spark, "perf-incremental"), cutoff)
+    return run(spark, Inputs.read(spark, root), _warehouse(spark, "perf-incremental"), cutoff, W.DEFAULT_START, W.DEFAULT_END)
 
 
 def web_daily_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -338,7 +338,7 @@ def web_daily_stream(spark: SparkSession, root: str) -> DataFrame:
     from campaignwatch.streaming.feeds import read_table_stream
     from campaignwatch.streaming.web_daily import WebDailyStream
 
-    job = WebDailyStream(_warehouse(spark, "web-stream"))
+    job = WebDailyStream(_warehouse(spark, "web-stream"), W.DEFAULT_START, W.DEFAULT_END)
     job.start_stream(read_table_stream(spark, root, "web_events", WEB_EVENTS)).awaitTermination()
     return job.result(spark)
 

@@ -20,7 +20,7 @@ from campaignwatch.sources.warehouse import Warehouse
 
 
 class WebDailyStream:
-    def __init__(self, wh: Warehouse, start=W.DEFAULT_START, end=W.DEFAULT_END):
+    def __init__(self, wh: Warehouse, start=W.DEFAULT_START, end=None):
         self.wh = wh
         self.start = start
         self.end = end

@@ -51,7 +51,7 @@ def test_incremental_feed_equals_the_full_build(spark, scratch, cutoff):
     root = data_dir("sf0.01")
     events = read_table(spark, root, "web_events")
     got = incremental.web_daily_incremental(spark, events, Warehouse(spark, scratch), cutoff)
-    assert same(got, jobs.web_daily_extract(spark, root))
+    assert same(got, jobs.web_daily_extract(spark, root, end=None))
 
 
 def test_incremental_mart_equals_the_full_build(spark, scratch):
@@ -60,7 +60,7 @@ def test_incremental_mart_equals_the_full_build(spark, scratch):
         spark, Inputs.read(spark, root), Warehouse(spark, scratch), dt.datetime(2026, 10, 28, tzinfo=UTC))
     from campaignwatch.plans.build import ReportingBuild
 
-    want = ReportingBuild(Inputs.read(spark, root), shift=False).daily_performance.select(*jobs.MART_COLUMNS["daily_performance"])
+    want = ReportingBuild(Inputs.read(spark, root), end=None, shift=False).daily_performance.select(*jobs.MART_COLUMNS["daily_performance"])
     assert same(got, want)
 
 
@@ -93,7 +93,23 @@ def test_web_stream_equals_the_batch_feed_across_restarts(spark, scratch):
     first = job.result(spark).count()
     job.start_stream(stream, availableNow=True).awaitTermination()  # restart: nothing new, nothing doubled
     assert job.result(spark).count() == first
-    assert same(job.result(spark), jobs.web_daily_extract(spark, root))
+    assert same(job.result(spark), jobs.web_daily_extract(spark, root, end=None))
+
+
+def test_updates_take_later_days_by_default(spark, scratch):
+    from campaignwatch.streaming.web_daily import WebDailyStream
+    from tests.builders import ad, deployment, event, tables, ts
+
+    days = ["2026-10-31", "2027-03-01"]
+    t = tables(spark, events=[event("c", d, "session_start", "1.1", 1) for d in days],
+               ads=[ad("c", d, "google_ads", "Sale", "Sale") for d in days], deployments=[deployment("c")])
+    job = WebDailyStream(Warehouse(spark, f"{scratch}/stream"))
+    job.process_batch(t.web_events, 0)
+    feed = incremental.web_daily_incremental(spark, t.web_events, Warehouse(spark, f"{scratch}/feed"), ts("2026-12-01"))
+    for out in (job.result(spark), feed):
+        assert sorted(str(r.source_date) for r in out.collect()) == days
+    mart = incremental.daily_performance_incremental(spark, t, Warehouse(spark, f"{scratch}/mart"), ts("2026-12-01"))
+    assert sorted((str(r.date), r.ga4_sessions) for r in mart.collect()) == [(d, 1) for d in days]
 
 
 def test_decision_and_incident_streams_equal_the_batch_results(spark, scratch):
