@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignwatch.llm.common import SPACE, WORD, checkpointed, running_total, word_count
+from campaignwatch.llm.common import checkpointed, running_total, word_count
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -104,11 +104,10 @@ def mix(rows: DataFrame, seed: int = 0, shards: int = SHARDS, block_words: int =
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: one row per document and pass, with the columns of ``docs``.
 
-    A document at the end of its source's quota is cut after the last word taken.
+    The document at the end of its source's quota is taken whole if at least half
+    of its words are within the quota, and else left out.
     """
     rows = docs.select(F.struct("*").alias("doc"), "source", word_count(F.col("text")).alias("size"),
                        F.xxhash64("doc_id", "text").alias("key"))
-    out = mix(rows, **options).withColumn("words", F.explode("epochs")).where(F.col("words") > 0)
-    pieces = F.regexp_extract_all(F.col("doc.text"), F.lit(rf"[{SPACE}]*{WORD}"), F.lit(0))
-    text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), F.col("words").cast("int")), "")).otherwise(F.col("doc.text"))
-    return out.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+    out = mix(rows, **options).withColumn("words", F.explode("epochs"))
+    return out.where((F.col("words") > 0) & (2 * F.col("words") >= F.col("size"))).select("doc.*")

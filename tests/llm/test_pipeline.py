@@ -3,7 +3,7 @@
 import random
 
 import corpus_pipeline
-from campaignwatch.llm import language, quality, queries
+from campaignwatch.llm import language, mixing, quality, queries
 from campaignwatch.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -29,6 +29,13 @@ def test_odd_tables_pass_all_stages(spark):
     assert corpus_pipeline.run(spark, data_dir("odd")).count() > 500
 
 
+def test_the_mix_takes_whole_documents(spark):
+    docs = spark.createDataFrame([(i, "a", "word " * 100) for i in range(5)], "doc_id long, source string, text string")
+    for share, count in ((0.64, 3), (0.32, 2), (0.96, 5)):
+        out = mixing.mix_documents(docs, share=share).collect()
+        assert [r.text for r in out] == ["word " * 100] * count
+
+
 # Made up for the test: four "languages" of invented words with typical endings.
 def sentence(rng, ends, n):
     return " ".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") + rng.choice(ends) for _ in range(n))
