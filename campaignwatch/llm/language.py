@@ -11,6 +11,10 @@ The model is fitted on a bounded sample of labelled documents: at most
 different documents are joined into training sequences, from which the
 transitions are learned.  Predictions read whole texts.
 
+Whether a text is in learned languages at all is judged by its spelling: the
+share of words made only of letter triples seen in the sample, against the share
+that is usual for the languages found in the text.
+
 Defined results: null text and text without a letter are ``und`` with score 0;
 labels that are null are not learned; without any labelled row every document
 is ``und``; repeated rows get equal results.
@@ -19,6 +23,7 @@ is ``und``; repeated rows get equal results.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +42,8 @@ UNKNOWN = "und"
 WORDS = re.compile(r"[^\W\d_]+")
 PASSES = 40
 BATCH_WORDS = 200_000
+# So many words are taken to fit besides those of the text, as a few words tell little.
+FIT_WORDS = 2
 
 
 def words_in(text: str | None) -> list[str]:
@@ -45,6 +52,12 @@ def words_in(text: str | None) -> list[str]:
     return words if any(c.isalpha() for w in words for c in w) else []
 
 
+def triples(word: str) -> set[str]:
+    """The letter triples of a word with its ends marked."""
+    marked = f"^{word}$"
+    return {marked[i:i + 3] for i in range(len(word))}
+
+
 def word_features(words: list[str], lexicons: dict[str, int]) -> np.ndarray:
     """Hashed affixes, n-grams and lexicon marks, one row per word; ``NO_FEATURE`` fills the places a word leaves free."""
     n, end = len(words), np.minimum([len(w) for w in words], MAX_WORD) + 1
@@ -94,14 +107,19 @@ def forward_backward(scores: np.ndarray, length: np.ndarray, transitions: np.nda
 
 
 class WordTagger:
-    """A fitted field: weights per hashed feature and label, transitions, lexicons and label names."""
+    """A fitted field: weights per hashed feature and label, transitions, lexicons, label names and spelling.
 
-    def __init__(self, labels: list[str], lexicons: dict[str, int]):
-        self.labels, self.lexicons = labels, lexicons
+    ``seen`` are the letter triples of the sample, and ``usual`` is the share of a
+    language's words that is made only of triples seen in other passages.
+    """
+
+    def __init__(self, labels: list[str], lexicons: dict[str, int], seen: set[str], usual: np.ndarray):
+        self.labels, self.lexicons, self.seen, self.usual = labels, lexicons, seen, usual
         self.weights = np.zeros((NO_FEATURE + 1, len(labels)), np.float32)
         self.transitions = np.zeros((len(labels), len(labels)), np.float32)
         self.known: dict[str, int] = {}
         self.scores = np.zeros((1024, len(labels)), np.float32)
+        self.spelled = np.zeros(1024, bool)
 
     def fit(self, sequences: list[tuple[list[str], list[int]]], passes: int = PASSES) -> WordTagger:
         """Maximises the likelihood of labelled sequences by Adam on the whole sample."""
@@ -142,8 +160,10 @@ class WordTagger:
             part, known = new[i:i + 4096], len(self.known)
             while known + len(part) > len(self.scores):
                 self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+                self.spelled = np.concatenate([self.spelled, np.zeros_like(self.spelled)])
             for column in word_features(part, self.lexicons).T:
                 self.scores[known:known + len(part)] += self.weights[column]
+            self.spelled[known:known + len(part)] = [self.seen.issuperset(triples(w)) for w in part]
             self.known.update(zip(part, range(known, known + len(part))))
         return np.fromiter(map(self.known.__getitem__, words), int, len(words))
 
@@ -163,43 +183,52 @@ def fit_tagger(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: in
     # A lexicon holds the frequent words that are mostly seen in its language.
     share = counts.div(counts.sum(axis=1), axis=0)
     lexicons = {w: j for j, lang in enumerate(counts.columns) for w in counts[lang][share[lang] > 0.6].nlargest(LEXICON_WORDS).index}
+    spelling = Counter(t for _, ws in rows for t in set().union(*map(triples, ws)))
+    elsewhere = {t for t, n in spelling.items() if n > 1}
+    usual = pd.DataFrame([(lang, elsewhere.issuperset(triples(w))) for lang, ws in rows for w in ws], columns=["lang", "spelled"])
+    usual = usual.groupby("lang")["spelled"].mean().reindex(labels).to_numpy()
     # Two passages make a sequence, so that switches between languages are seen.
     sequences = [(a + b, [labels.index(x)] * len(a) + [labels.index(y)] * len(b)) for (x, a), (y, b) in zip(rows[::2], rows[1::2] + rows[:1])]
-    return WordTagger(labels, lexicons).fit(sequences)
+    return WordTagger(labels, lexicons, set(spelling), usual).fit(sequences)
 
 
 def predict_language(docs: DataFrame, tagger: WordTagger | None) -> Column:
-    """struct<lang:string, score:double> of the column ``text``; score is the share of words in that language."""
+    """struct<lang:string, score:double, fit:double> of the column ``text``.
+
+    score is the share of words in that language.  fit is how many words are spelled
+    like the learned languages, relative to what is usual for them; 1 or more is a good fit.
+    """
     if tagger is None:
-        return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit"))
     model = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         fitted = model.value
         for texts in batches:
-            totals = np.zeros((len(texts), len(fitted.labels)))
+            totals, spelled = np.zeros((len(texts), len(fitted.labels))), np.zeros(len(texts))
             held, owners, size = [], [], 0
             # Texts are split one by one, so that only the words of one group are held.
             for i, text in enumerate(texts):
                 words = words_in(text)
                 if held and size + len(words) > BATCH_WORDS:
-                    add_chains(fitted, held, owners, totals)
+                    add_chains(fitted, held, owners, totals, spelled)
                     held, owners, size = [], [], 0
                 if words:
                     held.append(words)
                     owners.append(i)
                     size += len(words)
             if held:
-                add_chains(fitted, held, owners, totals)
+                add_chains(fitted, held, owners, totals, spelled)
             best, n = totals.argmax(1), totals.sum(1)
             yield pd.DataFrame({"lang": np.where(n > 0, np.array(fitted.labels, object)[best], UNKNOWN),
-                                "score": np.where(n > 0, totals.max(1) / np.maximum(n, 1e-9), 0.0).clip(0, 1)})
+                                "score": np.where(n > 0, totals.max(1) / np.maximum(n, 1e-9), 0.0).clip(0, 1),
+                                "fit": np.where(n > 0, (spelled + FIT_WORDS) / (totals @ fitted.usual + FIT_WORDS), 0.0)})
 
-    return F.pandas_udf(languages, "lang string, score double")("text")
+    return F.pandas_udf(languages, "lang string, score double, fit double")("text")
 
 
-def add_chains(tagger: WordTagger, texts: list[list[str]], owners: list[int], totals: np.ndarray) -> None:
-    """Adds each text's label probabilities, summed over its words, to its row of ``totals``."""
+def add_chains(tagger: WordTagger, texts: list[list[str]], owners: list[int], totals: np.ndarray, spelled: np.ndarray) -> None:
+    """Adds each text's label probabilities, summed over its words, to its row of ``totals``, and its well-spelled words to ``spelled``."""
     lengths, of = [], []
     for i, words in zip(owners, texts):
         full, rest = divmod(len(words), CHAIN_WORDS)
@@ -207,6 +236,7 @@ def add_chains(tagger: WordTagger, texts: list[list[str]], owners: list[int], to
         of += [i] * (full + (rest > 0))
     length = np.array(lengths)
     ids = tagger.word_ids([w for words in texts for w in words])
+    np.add.at(spelled, np.repeat(owners, [len(words) for words in texts]), tagger.spelled[ids])
     place = np.arange(CHAIN_WORDS)[None, :] < length[:, None]
     padded = np.zeros(place.shape, int)
     padded[place] = ids
@@ -218,7 +248,7 @@ def add_chains(tagger: WordTagger, texts: list[list[str]], owners: list[int], to
         np.add.at(totals, np.array(of)[part], p.sum(1))
 
 
-def in_known_language(docs: DataFrame, tagger: WordTagger | None, min_score: float = 0.5) -> DataFrame:
-    """The documents of which at least ``min_score`` of the words are in one learned language."""
+def in_known_language(docs: DataFrame, tagger: WordTagger | None, min_fit: float = 0.5) -> DataFrame:
+    """The documents whose words fit the learned languages, in whatever mixture, at least ``min_fit`` times as well as is usual."""
     found = docs.select(F.struct("*").alias("doc"), predict_language(docs, tagger).alias("found"))
-    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= min_score)).select("doc.*")
+    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.fit") >= min_fit)).select("doc.*")

@@ -56,6 +56,18 @@ def test_language_switches_within_a_text(spark):
     assert none is None and docs.select(language.predict_language(docs, none).alias("p")).first().p.lang == "und"
 
 
+def test_a_mixture_of_known_languages_is_kept(spark):
+    rng = random.Random(6)
+    ends = {"aa": ["tion", "ing", "ness"], "bb": ["keit", "ung", "lich"], "cc": ["eaux", "ille", "ois"]}
+    rows = [(i, sentence(rng, ends[lang], 40), lang) for i in range(300) for lang in [rng.choice(list(ends))]]
+    tagger = language.fit_tagger(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    mixed = " ".join(sentence(rng, ends[lang], n) for lang, n in (("aa", 40), ("bb", 35), ("cc", 25)))
+    texts = [mixed, sentence(rng, ["ing"], 2), sentence(rng, ["zych", "owska"], 100), "слово " * 50, "12 + 3"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert docs.select(language.predict_language(docs, tagger)["score"]).first()[0] < 0.5
+    assert sorted(r.doc_id for r in language.in_known_language(docs, tagger).collect()) == [0, 1]
+
+
 def test_held_out_accuracy(spark):
     root = data_dir("sf0.1")
     lang = {r.doc_id: r.lang for r in read_table(spark, root, "documents").collect()}
