@@ -39,7 +39,8 @@ NO_FEATURE = 2**HASH_BITS
 MAX_WORD = 24
 CHAIN_WORDS = 128
 UNKNOWN = "und"
-WORDS = re.compile(r"[^\W\d_]+")
+# Longer runs of letters, as in scripts without spaces, are read in pieces of this length.
+WORDS = re.compile(rf"[^\W\d_]{{1,{MAX_WORD}}}")
 PASSES = 40
 BATCH_WORDS = 200_000
 # So many words are taken to fit besides those of the text, as a few words tell little.
@@ -47,7 +48,7 @@ FIT_WORDS = 2
 
 
 def words_in(text: str | None) -> list[str]:
-    """Lower-cased words; none if there is no letter, as in signs like fractions."""
+    """Lower-cased words, of at most ``MAX_WORD`` letters each; none if there is no letter, as in signs like fractions."""
     words = WORDS.findall(text.lower()) if text else []
     return words if any(c.isalpha() for w in words for c in w) else []
 

@@ -68,6 +68,17 @@ def test_a_mixture_of_known_languages_is_kept(spark):
     assert sorted(r.doc_id for r in language.in_known_language(docs, tagger).collect()) == [0, 1]
 
 
+def test_every_letter_of_a_text_without_spaces_counts(spark):
+    rng = random.Random(7)
+    ends = {"aa": ["tion", "ing", "ness"], "bb": ["keit", "ung", "lich"]}
+    rows = [(i, sentence(rng, ends[lang], 40), lang) for i in range(200) for lang in [rng.choice(["aa", "bb"])]]
+    tagger = language.fit_tagger(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    text = (sentence(rng, ends["aa"], 10) + sentence(rng, ends["bb"], 60)).replace(" ", "")
+    assert "".join(language.words_in(text)) == text
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert docs.select(language.predict_language(docs, tagger)["lang"]).first()[0] == "bb"
+
+
 def test_held_out_accuracy(spark):
     root = data_dir("sf0.1")
     lang = {r.doc_id: r.lang for r in read_table(spark, root, "documents").collect()}
