@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignwatch.llm import decontamination, exact_dedup, language, line_dedup, mixing, near_dedup, pii, quality, sharding, warc
+from campaignwatch.llm import (decontamination, exact_dedup, infill, jaccard_join, language, line_dedup, mixing, near_dedup, pii, quality, sharding, warc,
+                                whitening)
 from campaignwatch.llm.common import checkpointed, word_count
 from campaignwatch.sources.tables import read_table
 
@@ -84,3 +85,28 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     out = near_dedup.near_duplicates(read_table(spark, root, "documents"), width=3, percent=85)
     return out.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def embedding_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding on the four leading principal components, one row per component."""
+    rows = whitening.whole_vectors(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
+    fit = whitening.distinct_vectors(rows)
+    model = whitening.fit_whitening(fit)
+    explained = F.array(*[F.lit(float(v / model.variance)) for v in model.values]).cast("array<double>")
+    out = rows.select("vec_id", whitening.deviation(model).try_cast("long").alias("deviation"), F.posexplode(whitening.whitened(model)).alias("i", "whitened"))
+    return out.select("vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                      F.get(explained, F.col("i")).alias("explained"), F.lit(float(whitening.identity_error(fit, model))).alias("identity_error"))
+
+
+def infill_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    docs = read_table(spark, root, "documents")
+    out = docs.select("doc_id", infill.infill_example().alias("e"))
+    restored = infill.restored_text(F.col("e.example"), F.col("e.form"))
+    return out.select("doc_id", F.col("e.tokens").alias("n"), "e.form", "e.prefix_chars", "e.middle_chars",
+                      F.sha2("e.example", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def shingle_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by sharing 85 % of their four-word shingles."""
+    return jaccard_join.similar_groups(read_table(spark, root, "documents"), width=4, percent=85)
