@@ -7,11 +7,12 @@ binary search, only for ids that can still reach T.
 
 Spark first narrows down where lists have to be searched:
 
-* Of every set the smallest hashes are counted.  A set whose hashes are mostly
-  its own has no partner; this leaves out nearly all originals.
-* A set can leave out its T - 1 most common shingles and still meet every
-  partner on one of the others.  Sets that meet there, directly or through
-  others, form a cell, and no pair of partners lies in different cells.
+* The smallest hashes of every set, about a quarter, are counted.  A set has no
+  partner if hardly any of these are also in other sets; this leaves out nearly
+  all originals.
+* Partners share many of these hashes, so each set can leave out its most common
+  ones and still meet every partner on one of the others.  Sets that meet there,
+  directly or through others, form a cell, and partners are always in one cell.
 * Large cells are cut into blocks.  Each block holds the cell's pivot, which
   meets the most others, so the parts of a large group find together; then only
   sets outside the largest group are searched for in the other blocks.
@@ -29,11 +30,13 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+from collections.abc import Iterator
 from itertools import groupby
 from math import log2
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +48,7 @@ from campaignwatch.session import fresh_dir
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BLOCK_SHINGLES = 2**17
+PART_ROWS = 512
 # How much a probe costs against a step of the merge; sets how many lists count as long.
 PROBE_COST = 0.01
 # Shingles with more than this part of all postings are joined by broadcast, so there are at most as many as this number.
@@ -56,6 +60,10 @@ def least_shared(n, percent: int):
     return (percent * n + 99) // 100
 
 
+def tenth(n: int) -> int:
+    return max(1, n // 10) if n else 0
+
+
 class InvertedLists:
     """For each shingle of some sets, the sorted positions of the sets that hold it."""
 
@@ -114,68 +122,96 @@ def search(nodes: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, querie
     return links
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """row, doc_id, n_shingles, digest (null for an empty set), key (part of the digest) and the sorted shingles, stored as a table."""
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for text in texts:
-            s = shingle_hashes(text, width)
-            digest = hashlib.blake2b(s, digest_size=16).digest()
-            out.append((len(s), digest if len(s) else None, int.from_bytes(digest[:8], "little", signed=True), s.view(np.int64)))
-        return pd.DataFrame(out, columns=["n_shingles", "digest", "key", "shingles"])
+def list_array(arrays: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of 64-bit hashes as one Arrow column."""
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64))
 
-    sets = F.pandas_udf(measure, "n_shingles long, digest binary, key long, shingles array<long>")("text")
-    path = fresh_dir(docs.sparkSession, "shingles")
-    docs.select("doc_id", sets.alias("s")).select(F.monotonically_increasing_id().alias("row"), "doc_id", "s.*").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, so that only their hashes are held."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(start, PART_ROWS)
 
-def with_company(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The ``nodes`` that share enough of their smallest hashes with other sets.
+
+def sampled_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """row, doc_id, text_key, n_shingles, digest of the set (null if empty), key (part of the digest) and the ``least`` hashes, stored as a table.
 
     Of two partners' common shingles, the ``k`` smallest are among the first
     ``n - T + k`` of both, for any ``k`` up to T; here ``k`` is a tenth of the set.
     """
-    tenth = lambda n: F.greatest(F.lit(1), F.floor(n / 10))
-    least = F.floor((percent * F.col("n_shingles") + 99) / 100)
-    counted = F.col("n_shingles") - least + tenth(F.col("n_shingles"))
-    each = sets.where("n_shingles > 0").select("key", F.explode(F.slice("shingles", F.lit(1), counted.cast("int"))).alias("shingle"))
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches):
+            sets = [shingle_hashes(text, width) for text in part["text"].to_pylist()]
+            digests = [hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets]
+            keys = [int.from_bytes((d or b"")[:6], "little") for d in digests]
+            least = [s[:len(s) - least_shared(len(s), percent) + tenth(len(s))] for s in sets]
+            yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], part["text_key"], pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()),
+                                              pa.array(keys, pa.int64()), list_array(least)], [*part.schema.names[:3], "n_shingles", "digest", "key", "least"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"), "text")
+    schema = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, digest binary, key long, least array<long>"
+    path = fresh_dir(docs.sparkSession, "shingles")
+    rows.mapInArrow(measure, schema).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """(node, shingles) of the ``nodes`` (node, doc_id, text_key), from their texts."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches):
+            yield pa.RecordBatch.from_arrays([part["node"], list_array([shingle_hashes(t, width) for t in part["text"].to_pylist()])], ["node", "shingles"])
+
+    nodes = broadcast_if_small(nodes, 1_000_000)
+    texts = docs.select("text", F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"))
+    texts = texts.join(nodes, nodes["doc_id"].eqNullSafe(texts["_id"]) & (nodes["text_key"] == texts["_key"])).select("node", "text")
+    return texts.mapInArrow(measure, "node long, shingles array<long>")
+
+
+def with_company(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The ``nodes`` of which enough of the least hashes are also in other sets, and how many hashes ``meet`` those of any partner."""
+    shingle = F.explode("least").alias("shingle")
+    each = sets.where("n_shingles > 0").select("key", shingle).withColumn("shingle", F.col("shingle").bitwiseAND(2**48 - 1))
     own = each.groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("last")).where("key = last")
     own = own.groupBy("key").agg(F.count(F.lit(1)).alias("own"))
-    return nodes.join(own, "key", "left").where(counted - F.coalesce("own", F.lit(0)) >= tenth(least)).drop("own")
+    n, least = F.col("n_shingles"), F.floor((percent * F.col("n_shingles") + 99) / 100)
+    meet = F.greatest(F.lit(1), F.floor(least / 10))
+    counted = n - least + F.greatest(F.lit(1), F.floor(n / 10))
+    return nodes.join(own, "key", "left").withColumn("meet", meet).where(counted - F.coalesce("own", F.lit(0)) >= F.col("meet")).drop("own")
 
 
-def meeting_places(members: DataFrame, percent: int) -> DataFrame:
-    """(node, shingle, holders): the shingles on which each set meets all its partners, the rarest it has."""
-    each = members.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+def meeting_places(members: DataFrame) -> DataFrame:
+    """(node, shingle, holders): the rarest of each set's least hashes, on one of which it meets each of its partners."""
+    each = members.select("node", "meet", F.explode("least").alias("shingle"))
     common = checkpointed(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"))
     limit = (common.agg(F.sum("holders")).first()[0] or 0) / HEAVY
     heavy = F.broadcast(common.where(F.col("holders") > limit))
     # No shingle of the second join has more than a small part of all rows.
     held = each.join(heavy, "shingle").unionByName(each.join(heavy, "shingle", "left_anti").join(common.where(F.col("holders") <= limit), "shingle"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle"))
-    held = held.withColumns({"rank": rank, "common": F.count(F.lit(1)).over(Window.partitionBy("node"))})
-    return held.where(F.col("rank") <= F.col("common") - F.floor((percent * F.col("n_shingles") + 99) / 100) + 1).select("node", "shingle", "holders")
+    of_node = Window.partitionBy("node")
+    held = held.withColumns({"rank": F.row_number().over(of_node.orderBy("holders", "shingle")), "common": F.count(F.lit(1)).over(of_node)})
+    # Partners share ``meet`` or more of these hashes, so the most common ones can be left out but for one.
+    return held.where(F.col("rank") <= F.col("common") - F.col("meet") + 1).select("node", "shingle", "holders")
 
 
-def cells(members: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """The members that have anyone to meet, with their cell, its number of blocks, their own block and whether they are its pivot."""
-    places = checkpointed(meeting_places(members, percent))
+def cells(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The members that have anyone to meet: node, doc_id, text_key, cell, its number of blocks, own block and whether the node is the cell's pivot."""
+    places = checkpointed(meeting_places(members))
     # Shingles are nodes of the graph too, below all others; the least one names the cell.
     shingle = -F.shiftrightunsigned("shingle", 2) - 1
     cell = components(places.select(F.col("node").alias("u"), shingle.alias("v"))).where("u >= 0").toDF("node", "cell")
     met = places.groupBy("node").agg(F.sum("holders").alias("met"))
-    placed = checkpointed(members.select("node", "n_shingles").join(cell, "node").join(met, "node"))
+    placed = checkpointed(members.select("node", "doc_id", "text_key", "n_shingles").join(cell, "node").join(met, "node"))
     whole = placed.groupBy("cell").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"), F.count(F.lit(1)).alias("n"),
                                        F.max_by("node", F.struct("met", "node")).alias("pivot"))
-    placed = placed.select("node", "cell").join(broadcast_if_small(checkpointed(whole.where("n > 1").drop("n"))), "cell")
+    placed = placed.join(broadcast_if_small(checkpointed(whole.where("n > 1").drop("n"))), "cell")
     block = F.pmod(F.xxhash64("node"), "blocks")
-    return checkpointed(members.join(placed, "node").select("node", "shingles", "cell", "blocks", block.alias("block"), (F.col("node") == F.col("pivot")).alias("pivot")))
+    return checkpointed(placed.select("node", "doc_id", "text_key", "cell", "blocks", block.alias("block"), (F.col("node") == F.col("pivot")).alias("pivot")))
 
 
-def links(members: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES, every_link: bool = False) -> DataFrame:
-    """(u, v, shared) between similar members (node, n_shingles, shingles): all of them, or enough to join each group."""
-    placed = cells(members, percent, block_shingles)
+def links(placed: DataFrame, percent: int, block_shingles: int, every_link: bool = False) -> DataFrame:
+    """(u, v, shared) between similar sets, given with their places in ``cells``: all of them, or enough to join each group."""
     schema = "u long, v long, shared long"
 
     def within(rows: pd.DataFrame) -> pd.DataFrame:
@@ -216,23 +252,25 @@ def links(members: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES
 
 
 def _nodes(sets: DataFrame) -> DataFrame:
-    """One row per distinct set: digest, key, node (the row of its smallest doc_id), doc_id and n_shingles."""
-    first = F.min(F.struct("doc_id", "row")).alias("first")
+    """One row per distinct set: digest, key, node (the row of its smallest doc_id), doc_id, text_key and n_shingles."""
+    first = F.min(F.struct("doc_id", "row", "text_key")).alias("first")
     classes = sets.where("n_shingles > 0").groupBy("digest").agg(first, F.first("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
-    return checkpointed(classes.select("digest", "key", F.col("first.row").alias("node"), "first.doc_id", "n_shingles"))
+    return checkpointed(classes.select("digest", "key", F.col("first.row").alias("node"), "first.doc_id", "first.text_key", "n_shingles"))
 
 
-def _links(sets: DataFrame, nodes: DataFrame, percent: int, block_shingles: int, every_link: bool) -> DataFrame:
-    known = broadcast_if_small(checkpointed(with_company(sets, nodes, percent).select("node")), 1_000_000)
-    members = checkpointed(sets.join(known, sets["row"] == known["node"]).select("node", "n_shingles", "shingles"))
-    return links(members, percent, block_shingles, every_link)
+def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, width: int, percent: int, block_shingles: int, every_link: bool) -> DataFrame:
+    known = checkpointed(with_company(sets, nodes, percent).select("node", "meet", "doc_id", "text_key", "n_shingles"))
+    members = checkpointed(sets.select("row", "least").join(broadcast_if_small(known), sets["row"] == known["node"]).drop("row"))
+    placed = cells(members, block_shingles)
+    texts = whole_sets(docs, placed.select("node", "doc_id", "text_key"), width)
+    return links(checkpointed(texts.join(placed.drop("doc_id", "text_key"), "node")), percent, block_shingles, every_link)
 
 
 def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest doc_id reachable over similar documents."""
-    sets = shingle_sets(docs, width)
+    sets = sampled_sets(docs, width, percent)
     nodes = _nodes(sets)
-    groups = components(_links(sets, nodes, percent, block_shingles, False).select("u", "v")).toDF("node", "group")
+    groups = components(_links(docs, sets, nodes, width, percent, block_shingles, False).select("u", "v")).toDF("node", "group")
     nodes = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     nodes = checkpointed(nodes.select("digest", "doc_id", "group"))
     smallest = nodes.groupBy("group").agg(F.min(F.struct("doc_id")).alias("least"))
@@ -246,9 +284,9 @@ def similar_pairs(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MI
 
     Documents with equal sets are one here; ``similar_groups`` names all members.
     """
-    sets = shingle_sets(docs, width)
+    sets = sampled_sets(docs, width, percent)
     nodes = _nodes(sets)
-    found = _links(sets, nodes, percent, block_shingles, True).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"), "shared").distinct()
+    found = _links(docs, sets, nodes, width, percent, block_shingles, True).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"), "shared").where("u < v").distinct()
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("doc_id").alias(f"{name}_id"), F.col("n_shingles").alias(f"n_{name}"))
     both = found.join(side("u"), "u").join(side("v"), "v")
     ids: Column = F.array_sort(F.array("u_id", "v_id"))
