@@ -36,6 +36,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def first_by_hash(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """The ``most`` different rows with the smallest ``key``, an evenly spread 64-bit hash.
+
+    Rows well above the expected cut are left out before sorting, so what the
+    tasks send grows with ``most`` and not with their number.
+    """
+    total = rows.count()
+    if total > 4 * most:
+        rows = rows.where(F.col(key) < int(2**64 * (4 * most / total)) - 2**63)
+    return rows.distinct().orderBy(key, *[c for c in rows.columns if c != key]).limit(most)
+
+
 def same(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     """Null-safe equality of the key columns of two tables."""
     out = F.lit(True)

@@ -16,7 +16,7 @@ share of words made only of letter triples seen in the sample, against the share
 that is usual for the languages found in the text.
 
 Defined results: null text and text without a letter are ``und`` with score 0;
-labels that are null are not learned; without any labelled row every document
+labels that are null are not learned; repeated rows are learned once; without any labelled row every document
 is ``und``; repeated rows get equal results.
 """
 
@@ -31,6 +31,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignwatch.llm.common import first_by_hash
+
 SAMPLE_DOCUMENTS = 1500
 SAMPLE_CHARS = 300
 LEXICON_WORDS = 300
@@ -122,6 +124,15 @@ class WordTagger:
         self.scores = np.zeros((1024, len(labels)), np.float32)
         self.spelled = np.zeros(1024, bool)
 
+    @classmethod
+    def restored(cls, state: dict) -> WordTagger:
+        """The tagger with the attributes in ``state``; it is kept there with the words that it meets."""
+        if "tagger" not in state:
+            tagger = cls.__new__(cls)
+            vars(tagger).update(state)
+            state["tagger"] = tagger
+        return state["tagger"]
+
     def fit(self, sequences: list[tuple[list[str], list[int]]], passes: int = PASSES) -> WordTagger:
         """Maximises the likelihood of labelled sequences by Adam on the whole sample."""
         vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for ws, _ in sequences for w in ws))}
@@ -175,7 +186,7 @@ def fit_tagger(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: in
     start = F.pmod(key, F.greatest(F.char_length("text") - chars, F.lit(1))) + 1
     passages = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     passages = passages.select(key.alias("key"), "lang", F.substring("text", start.cast("int"), F.lit(chars)).alias("text"))
-    rows = passages.orderBy("key", "lang").limit(documents).collect()
+    rows = first_by_hash(passages, "key", documents).collect()
     rows = [(r.lang, ws) for r in rows if (ws := words_in(r.text)[1:-1])]
     if not rows:
         return None
@@ -201,10 +212,11 @@ def predict_language(docs: DataFrame, tagger: WordTagger | None) -> Column:
     """
     if tagger is None:
         return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit"))
-    model = docs.sparkSession.sparkContext.broadcast(tagger)
+    # Only arrays and plain collections are broadcast, which workers can read without this package.
+    model = docs.sparkSession.sparkContext.broadcast(dict(vars(tagger)))
 
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        fitted = model.value
+        fitted = WordTagger.restored(model.value)
         for texts in batches:
             totals, spelled = np.zeros((len(texts), len(fitted.labels))), np.zeros(len(texts))
             held, owners, size = [], [], 0

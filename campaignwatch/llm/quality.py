@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignwatch.llm.common import first_by_hash
+
 SAMPLE_ROWS = 20_000
 TREES = 120
 DEPTH = 4
@@ -111,8 +113,10 @@ def fit_trees(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Bo
     def measured(texts: pd.Series) -> pd.Series:
         return texts.map(statistics)
 
-    sample = labels.where("label IS NOT NULL").select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "label").limit(rows)
-    found = docs.join(sample, "doc_id").select("doc_id", F.pandas_udf(measured, "array<double>")("text").alias("x"), "label").toPandas()
+    labelled = labels.where("label IS NOT NULL").select(F.xxhash64("doc_id").alias("key"), "doc_id", "label")
+    # At most ``rows`` ids and labels, so they go to the texts.
+    sample = F.broadcast(first_by_hash(labelled, "key", rows).drop("key"))
+    found = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", F.pandas_udf(measured, "array<double>")("text").alias("x"), "label").toPandas()
     found = found.sort_values(["doc_id", "label"])
     share = (found.label.sum() + 0.5) / (len(found) + 1)
     model = BoostedTrees(float(np.log(share / (1 - share))))
@@ -121,10 +125,8 @@ def fit_trees(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Bo
 
 def quality_score(docs: DataFrame, model: BoostedTrees) -> Column:
     """Score of the column ``text`` from 0 to 1."""
-    fitted = docs.sparkSession.sparkContext.broadcast(model)
-
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(fitted.value.predict(np.array([statistics(t) for t in texts])))
+            yield pd.Series(model.predict(np.array([statistics(t) for t in texts])))
 
     return F.pandas_udf(scores, "double")("text")

@@ -148,7 +148,8 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int = 2*
 
 def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: int = 2**30, dimensions: tuple[str, ...] = DIMENSIONS,
                     tolerance: float = TOLERANCE) -> DataFrame:
-    """The documents with their ``shard``."""
+    """The documents with their ``shard``, which replaces a column of that name."""
+    docs = docs.drop("shard")
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", weight(F.col("text")).alias("size"), F.xxhash64("text").alias("text_key"),
                        coordinates(docs, dimensions).alias("place"))
     return with_shards(rows, shards, target_bytes, len(dimensions), tolerance).select("doc.*", "shard")

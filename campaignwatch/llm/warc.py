@@ -37,9 +37,14 @@ GAP_BYTES = 2**16
 READ_BYTES = 2**23
 
 
+def store_uri(path: str) -> str:
+    """A path of Spark's as the URI that Arrow knows: ``s3a`` is ``s3`` there, and local files have three slashes."""
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", path))
+
+
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system behind a path of Spark's, and the path within it."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+    return fs.FileSystem.from_uri(store_uri(path))
 
 
 def page_uri(page_id) -> str:
