@@ -10,9 +10,9 @@ Spark first narrows down where lists have to be searched:
 * The smallest hashes of every set, about a quarter, are counted.  A set has no
   partner if hardly any of these are also in other sets; this leaves out nearly
   all originals.
-* Partners share many of these hashes, so each set can leave out its most common
-  ones and still meet every partner on one of the others.  Sets that meet there,
-  directly or through others, form a cell, and partners are always in one cell.
+* Of the rest, a set can leave out its T - 1 most common shingles and still meet
+  every partner on one of the others.  Sets that meet there, directly or through
+  others, form a cell, and partners are always in one cell.
 * Large cells are cut into blocks.  Each block holds the cell's pivot, which
   meets the most others, so the parts of a large group find together; then only
   sets outside the largest group are searched for in the other blocks.
@@ -64,6 +64,11 @@ def tenth(n: int) -> int:
     return max(1, n // 10) if n else 0
 
 
+def shared_at_least(n: Column, percent: int) -> Column:
+    """``least_shared`` as an expression."""
+    return F.floor((percent * n + 99) / 100)
+
+
 class InvertedLists:
     """For each shingle of some sets, the sorted positions of the sets that hold it."""
 
@@ -170,20 +175,19 @@ def whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
 
 def with_company(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The ``nodes`` of which enough of the least hashes are also in other sets, and how many hashes ``meet`` those of any partner."""
+    """The ``nodes`` of which enough of the least hashes are also in other sets."""
     shingle = F.explode("least").alias("shingle")
     each = sets.where("n_shingles > 0").select("key", shingle).withColumn("shingle", F.col("shingle").bitwiseAND(2**48 - 1))
     own = each.groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("last")).where("key = last")
     own = own.groupBy("key").agg(F.count(F.lit(1)).alias("own"))
-    n, least = F.col("n_shingles"), F.floor((percent * F.col("n_shingles") + 99) / 100)
-    meet = F.greatest(F.lit(1), F.floor(least / 10))
+    n, least = F.col("n_shingles"), shared_at_least(F.col("n_shingles"), percent)
     counted = n - least + F.greatest(F.lit(1), F.floor(n / 10))
-    return nodes.join(own, "key", "left").withColumn("meet", meet).where(counted - F.coalesce("own", F.lit(0)) >= F.col("meet")).drop("own")
+    return nodes.join(own, "key", "left").where(counted - F.coalesce("own", F.lit(0)) >= F.greatest(F.lit(1), F.floor(least / 10))).drop("own", "key")
 
 
-def meeting_places(members: DataFrame) -> DataFrame:
-    """(node, shingle, holders): the rarest of each set's least hashes, on one of which it meets each of its partners."""
-    each = members.select("node", "meet", F.explode("least").alias("shingle"))
+def meeting_places(members: DataFrame, percent: int) -> DataFrame:
+    """(node, shingle, holders): the rarest shingles that each set shares, on one of which it meets each of its partners."""
+    each = members.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
     common = checkpointed(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"))
     limit = (common.agg(F.sum("holders")).first()[0] or 0) / HEAVY
     heavy = F.broadcast(common.where(F.col("holders") > limit))
@@ -191,23 +195,24 @@ def meeting_places(members: DataFrame) -> DataFrame:
     held = each.join(heavy, "shingle").unionByName(each.join(heavy, "shingle", "left_anti").join(common.where(F.col("holders") <= limit), "shingle"))
     of_node = Window.partitionBy("node")
     held = held.withColumns({"rank": F.row_number().over(of_node.orderBy("holders", "shingle")), "common": F.count(F.lit(1)).over(of_node)})
-    # Partners share ``meet`` or more of these hashes, so the most common ones can be left out but for one.
-    return held.where(F.col("rank") <= F.col("common") - F.col("meet") + 1).select("node", "shingle", "holders")
+    # Partners share T shingles or more, so all but one of the T most common ones can be left out.
+    return held.where(F.col("rank") <= F.col("common") - shared_at_least(F.col("n_shingles"), percent) + 1).select("node", "shingle", "holders")
 
 
-def cells(members: DataFrame, block_shingles: int) -> DataFrame:
-    """The members that have anyone to meet: node, doc_id, text_key, cell, its number of blocks, own block and whether the node is the cell's pivot."""
-    places = checkpointed(meeting_places(members))
+def cells(members: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """The members that have anyone to meet: node, shingles, cell, its number of blocks, own block and whether the node is the cell's pivot."""
+    places = checkpointed(meeting_places(members, percent))
     # Shingles are nodes of the graph too, below all others; the least one names the cell.
     shingle = -F.shiftrightunsigned("shingle", 2) - 1
     cell = components(places.select(F.col("node").alias("u"), shingle.alias("v"))).where("u >= 0").toDF("node", "cell")
     met = places.groupBy("node").agg(F.sum("holders").alias("met"))
-    placed = checkpointed(members.select("node", "doc_id", "text_key", "n_shingles").join(cell, "node").join(met, "node"))
+    placed = checkpointed(members.select("node", "n_shingles").join(cell, "node").join(met, "node"))
     whole = placed.groupBy("cell").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"), F.count(F.lit(1)).alias("n"),
                                        F.max_by("node", F.struct("met", "node")).alias("pivot"))
-    placed = placed.join(broadcast_if_small(checkpointed(whole.where("n > 1").drop("n"))), "cell")
+    placed = placed.select("node", "cell").join(broadcast_if_small(checkpointed(whole.where("n > 1").drop("n"))), "cell")
+    placed = broadcast_if_small(checkpointed(placed), 500_000)
     block = F.pmod(F.xxhash64("node"), "blocks")
-    return checkpointed(placed.select("node", "doc_id", "text_key", "cell", "blocks", block.alias("block"), (F.col("node") == F.col("pivot")).alias("pivot")))
+    return members.join(placed, "node").select("node", "shingles", "cell", "blocks", block.alias("block"), (F.col("node") == F.col("pivot")).alias("pivot"))
 
 
 def links(placed: DataFrame, percent: int, block_shingles: int, every_link: bool = False) -> DataFrame:
@@ -259,11 +264,9 @@ def _nodes(sets: DataFrame) -> DataFrame:
 
 
 def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, width: int, percent: int, block_shingles: int, every_link: bool) -> DataFrame:
-    known = checkpointed(with_company(sets, nodes, percent).select("node", "meet", "doc_id", "text_key", "n_shingles"))
-    members = checkpointed(sets.select("row", "least").join(broadcast_if_small(known), sets["row"] == known["node"]).drop("row"))
-    placed = cells(members, block_shingles)
-    texts = whole_sets(docs, placed.select("node", "doc_id", "text_key"), width)
-    return links(checkpointed(texts.join(placed.drop("doc_id", "text_key"), "node")), percent, block_shingles, every_link)
+    known = checkpointed(with_company(sets, nodes, percent))
+    members = checkpointed(whole_sets(docs, known, width).withColumn("n_shingles", F.size("shingles").cast("long")))
+    return links(checkpointed(cells(members, percent, block_shingles)), percent, block_shingles, every_link)
 
 
 def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
