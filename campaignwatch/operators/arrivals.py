@@ -40,8 +40,8 @@ def decoded(value: Column) -> Column:
     return F.coalesce(F.try_url_decode(value), F.translate(value, "+", " "))
 
 
-def session_campaign_daily(events: DataFrame, start=W.DEFAULT_START, end=W.DEFAULT_END) -> DataFrame:
-    """Sessions, purchases and revenue per client, first day of the session and its campaign tags.
+def tagged_sessions(events: DataFrame, start=W.DEFAULT_START, end=W.DEFAULT_END) -> DataFrame:
+    """One row per session: client_id, user_pseudo_id, session, its first day and event time, campaign tags, purchases and revenue.
 
     A session has the tags of its earliest tagged page; among equal times the
     smallest URL wins.  Events without a session id are left out.
@@ -55,12 +55,18 @@ def session_campaign_daily(events: DataFrame, start=W.DEFAULT_START, end=W.DEFAU
     tagged = F.concat(*[url_tag("url", t) for t in TAGS]) != ""
     sessions = flat.groupBy("client_id", "user_pseudo_id", "session").agg(
         F.to_date(F.min("event_date"), "yyyyMMdd").alias("source_date"),
+        F.min("event_ts").alias("started_at"),
         F.min(F.when(tagged, F.struct("event_ts", "url")))["url"].alias("url"),
         F.count_if(F.col("event_name") == "purchase").alias("purchases"),
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
     )
     tags = [F.coalesce(F.nullif(decoded(url_tag("url", t)), F.lit("")), F.lit(missing)).alias(t) for t, missing in TAGS.items()]
-    return sessions.select("client_id", "source_date", *tags, "purchases", "revenue").groupBy("client_id", "source_date", *TAGS).agg(
+    return sessions.select("client_id", "user_pseudo_id", "session", "source_date", "started_at", *tags, "purchases", "revenue")
+
+
+def session_campaign_daily(events: DataFrame, start=W.DEFAULT_START, end=W.DEFAULT_END) -> DataFrame:
+    """Sessions, purchases and revenue per client, first day of the session and its campaign tags."""
+    return tagged_sessions(events, start, end).groupBy("client_id", "source_date", *TAGS).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("purchases").alias("purchases"), round_money(F.sum("revenue")).alias("purchase_revenue"))
 
 

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from campaignwatch.sources.schemas import CHECK_RESULT
 
 FAILED, SUCCESS = "failed", "success"
+JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def _day_text(c):
     return F.date_format(c, "yyyy-MM-dd")
 
 
+def _extractions(audit: DataFrame) -> DataFrame:
+    """Per client, the rows landed of each source."""
+    row = F.struct("source_name", "source_category", "table_name", "rows_loaded", "source_rows_loaded", "extracted_at")
+    return audit.groupBy("client_id").agg(F.sort_array(F.collect_list(row)).alias("extractions"))
+
+
 def run_metadata(
     clients: DataFrame,
     audit: DataFrame,
@@ -26,13 +33,7 @@ def run_metadata(
     ``historical`` is (client_id, check, count) for the all-history totals
     of the checks whose mart exists.  Every part is per-client and small.
     """
-    ex = audit.groupBy("client_id").agg(
-        F.sort_array(
-            F.collect_list(
-                F.struct("source_name", "source_category", "table_name", "rows_loaded", "source_rows_loaded", "extracted_at")
-            )
-        ).alias("extractions")
-    )
+    ex = _extractions(audit)
     # One entry per source name and per category, so repeated names cannot break the maps.
     per_source = watermarks.groupBy("client_id", "source_name").agg(F.max("source_max_date").alias("d"))
     per_category = watermarks.groupBy("client_id", "category").agg(F.max("category_max_date").alias("d"))
@@ -62,8 +63,13 @@ def run_metadata(
         F.col("source_category_max_dates"),
         F.coalesce(F.col("historical_totals"), F.create_map().cast("map<string,bigint>")).alias("historical_totals"),
     )
-    options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return j.select("client_id", F.to_json(meta, options).alias("metadata"))
+    return j.select("client_id", F.to_json(meta, JSON_OPTIONS).alias("metadata"))
+
+
+def extraction_metadata(clients: DataFrame, audit: DataFrame) -> DataFrame:
+    """``clients`` with ``metadata`` that holds only what was landed for them."""
+    landed = F.struct(F.coalesce(F.col("extractions"), F.array()).alias("extractions"))
+    return clients.join(_extractions(audit), "client_id", "left").withColumn("metadata", F.to_json(landed, JSON_OPTIONS)).drop("extractions")
 
 
 def report_rows(results: DataFrame, metadata: DataFrame, run_ts) -> DataFrame:
@@ -82,13 +88,13 @@ def report_rows(results: DataFrame, metadata: DataFrame, run_ts) -> DataFrame:
     )
 
 
-def failed_run_rows(clients: DataFrame, error: str, run_ts) -> DataFrame:
-    """Report rows for a run that raised: one CRITICAL pipeline_execution check per client."""
-    msg = error.replace("\\", "\\\\").replace('"', '\\"').replace("\n", " ")
+def failed_run_rows(clients: DataFrame, run_ts) -> DataFrame:
+    """Report rows of clients (client_id, error, metadata) whose run failed: one CRITICAL pipeline_execution check each."""
+    text = F.to_json(F.array(F.coalesce("error", F.lit(""))))  # a list of one, without its brackets
     check = F.struct(
         F.lit("pipeline_execution").alias("check"),
         F.lit("CRITICAL").alias("severity"),
-        F.lit(f'"{msg}"').alias("value"),
+        F.substring(text, F.lit(2), F.length(text) - 2).alias("value"),
         F.lit('"successful pipeline execution"').alias("threshold"),
         F.lit(False).alias("passed"),
     )
@@ -96,6 +102,6 @@ def failed_run_rows(clients: DataFrame, error: str, run_ts) -> DataFrame:
         F.lit(run_ts).cast("timestamp").alias("generated_at"),
         "client_id",
         F.lit(FAILED).alias("pipeline_status"),
-        F.lit("{}").alias("metadata"),
+        F.coalesce("metadata", F.lit("{}")).alias("metadata"),
         F.array(check).cast(CHECK_RESULT).alias("checks"),
     )

@@ -57,7 +57,7 @@ class ReportingBuild:
         inputs: Inputs,
         *,
         as_of: dt.date = P.DEFAULT_AS_OF,
-        start: dt.date = W.DEFAULT_START,
+        start: dt.date | None = W.DEFAULT_START,
         end: dt.date | None = W.DEFAULT_END,
         use_bookings: bool = True,
         fold_case: bool = False,

@@ -57,7 +57,7 @@ def upsert_web_feed(wh: Warehouse, path: str, all_events: DataFrame, new_events:
     wh.upsert_partitions(rows.select(*_feed_cols()), path, FEED_PARTITIONS)
 
 
-def web_daily_incremental(spark: SparkSession, events: DataFrame, wh: Warehouse, cutoff, start=W.DEFAULT_START, end=None) -> DataFrame:
+def web_daily_incremental(spark: SparkSession, events: DataFrame, wh: Warehouse, cutoff, start=None, end=None) -> DataFrame:
     """Build the feed from events landed before ``cutoff``, then upsert the days later rows touch."""
     path = f"{wh.root}/web_daily"
     cut = F.lit(cutoff).cast("timestamp")
@@ -69,7 +69,7 @@ def web_daily_incremental(spark: SparkSession, events: DataFrame, wh: Warehouse,
 
 
 def daily_performance_incremental(
-    spark: SparkSession, inputs: Inputs, wh: Warehouse, cutoff, start=W.DEFAULT_START, end=None
+    spark: SparkSession, inputs: Inputs, wh: Warehouse, cutoff, start=None, end=None
 ) -> DataFrame:
     """The performance mart (shift off) built from rows landed before ``cutoff``,
     then updated for the client-days touched by later web or ad rows.

@@ -16,6 +16,7 @@ from campaignwatch.operators import alerts as A
 from campaignwatch.operators import arrivals as R
 from campaignwatch.operators import marts as M
 from campaignwatch.operators import settings as S
+from campaignwatch.operators import spend_levels as L
 from campaignwatch.operators import web as W
 from campaignwatch.plans.build import Inputs, ReportingBuild
 from campaignwatch.sources import feeds as FD
@@ -276,14 +277,14 @@ def extract_step_run(spark: SparkSession, root: str, extracted_at=RUN_TS) -> Dat
     """Land every client's feeds as raw tables; the rows landed per source."""
     from campaignwatch.plans.runs import RunParams, extract
 
-    return extract(Inputs.read(spark, root), _warehouse(spark, "extract"), RunParams(run_ts=extracted_at))
+    return extract(Inputs.read(spark, root), _warehouse(spark, "extract"), RunParams(run_ts=extracted_at, start=W.DEFAULT_START))
 
 
 def transform_step_run(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """Land the feeds again and rebuild the four marts; rows written per client and mart."""
     from campaignwatch.plans.runs import RunParams, extract, transform
 
-    inputs, wh, params = Inputs.read(spark, root), _warehouse(spark, "transform"), RunParams(run_ts=run_ts)
+    inputs, wh, params = Inputs.read(spark, root), _warehouse(spark, "transform"), RunParams(run_ts=run_ts, start=W.DEFAULT_START)
     extract(inputs, wh, params)
     marts = transform(inputs, wh, params)
     parts = [df.groupBy("client_id").agg(F.count(F.lit(1)).alias("rows_written")).withColumn("mart", F.lit(m)) for m, df in marts.items()]
@@ -297,7 +298,26 @@ def nightly_full_run(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame
     """The whole nightly job; the report rows it appended for this run."""
     from campaignwatch.plans.runs import RunParams, nightly_run
 
-    return nightly_run(spark, Inputs.read(spark, root), _warehouse(spark, "nightly"), RunParams(run_ts=run_ts))
+    return nightly_run(spark, Inputs.read(spark, root), _warehouse(spark, "nightly"), RunParams(run_ts=run_ts, start=W.DEFAULT_START))
+
+
+def nightly_run_outcomes(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """The whole nightly job; where each client's run ended and what it had landed."""
+    from campaignwatch.plans.runs import RunParams, run_outcomes
+
+    return run_outcomes(Inputs.read(spark, root), _warehouse(spark, "outcomes"), RunParams(run_ts=run_ts, start=W.DEFAULT_START))
+
+
+def single_client_run(spark: SparkSession, root: str, client_id: str | None = None, run_ts=RUN_TS) -> DataFrame:
+    """The nightly job for all clients and then for one alone; every client's marts and which of them the second run rebuilt."""
+    from campaignwatch.plans.runs import RunParams, nightly_run, rebuilt_marts
+
+    inputs, wh = Inputs.read(spark, root), _warehouse(spark, "single")
+    client_id = client_id or inputs.deployments.agg(F.min("client_id")).first()[0]
+    if inputs.deployments.where(F.col("client_id") == client_id).isEmpty():
+        raise ValueError(f"unknown client: {client_id!r}")
+    nightly_run(spark, inputs, wh, RunParams(run_ts=run_ts, start=W.DEFAULT_START))
+    return rebuilt_marts(inputs, wh, RunParams(run_ts=run_ts + dt.timedelta(hours=1), start=W.DEFAULT_START), client_id)
 
 
 def quality_report_append(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
@@ -309,7 +329,7 @@ def checks_only_run(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """Write the marts, then re-run the checks on them as found in storage."""
     from campaignwatch.plans.runs import RunParams, checks_only, extract, transform
 
-    inputs, wh, params = Inputs.read(spark, root), _warehouse(spark, "checks"), RunParams(run_ts=run_ts)
+    inputs, wh, params = Inputs.read(spark, root), _warehouse(spark, "checks"), RunParams(run_ts=run_ts, start=W.DEFAULT_START)
     extract(inputs, wh, params)
     transform(inputs, wh, params)
     results, _ = checks_only(spark, inputs, wh, params)
@@ -396,3 +416,61 @@ def booking_channel_match(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_period_comparison(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root, staged=True).kpi_comparison()
+
+
+def window_unique_users(spark: SparkSession, root: str) -> DataFrame:
+    from campaignwatch.operators.audiences import user_summaries, window_unique_users as over_windows
+    from campaignwatch.session import fresh_dir
+
+    path = fresh_dir(spark, "user-summaries")
+    user_summaries(read_table(spark, root, "web_events"), W.DEFAULT_START, W.DEFAULT_END).write.parquet(path)
+    return over_windows(spark.read.parquet(path))
+
+
+def missing_report_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the run reports through the client timers until all are read."""
+    from campaignwatch.sources.schemas import RUN_REPORTS
+    from campaignwatch.streaming.feeds import read_table_stream
+    from campaignwatch.streaming.missing import MissingReportAlerts
+
+    job = MissingReportAlerts(_warehouse(spark, "missing-reports"))
+    job.start_stream(read_table_stream(spark, root, "run_reports", RUN_REPORTS)).awaitTermination()
+    return job.result(spark)
+
+
+# ---- campaigns, journeys and levels -------------------------------------------------
+def campaign_match_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    from campaignwatch.operators.suggestions import campaign_match_suggestions as suggest
+
+    return suggest(read_table(spark, root, "ad_daily"), web_campaign_daily(spark, root))
+
+
+def channel_removal_effect(spark: SparkSession, root: str) -> DataFrame:
+    from campaignwatch.operators.journeys import channel_removal_effect as effect
+    from campaignwatch.session import fresh_dir
+
+    path = fresh_dir(spark, "sessions")
+    R.tagged_sessions(read_table(spark, root, "web_events")).write.parquet(path)
+    return effect(spark.read.parquet(path))
+
+
+def session_funnel_steps(spark: SparkSession, root: str) -> DataFrame:
+    from campaignwatch.operators.journeys import session_funnel_steps as funnel
+
+    return funnel(read_table(spark, root, "web_events"))
+
+
+def spend_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return L.spend_change_points(read_table(spark, root, "ad_daily"))
+
+
+def spend_as_known(spark: SparkSession, root: str) -> DataFrame:
+    return L.spend_as_known(read_table(spark, root, "ad_daily"))
+
+
+def measure_drift_check(spark: SparkSession, root: str) -> DataFrame:
+    return L.measure_drift_check(*[read_table(spark, root, t) for t in ("web_events", "ad_daily", "bookings", "deployments")])
+
+
+def repeated_row_impact(spark: SparkSession, root: str) -> DataFrame:
+    return L.repeated_row_impact(*[read_table(spark, root, t) for t in ("web_events", "ad_daily", "bookings")])

@@ -41,8 +41,8 @@ def _day_text(day: str | dt.date) -> str:
     return d.strftime("%Y%m%d")
 
 
-def scan_event_shards(events: DataFrame, start: str | dt.date, end: str | dt.date | None) -> DataFrame:
-    """Only the web events whose ``yyyyMMdd`` event_date lies in ``[start, end]``; without an end, all from ``start`` on.
+def scan_event_shards(events: DataFrame, start: str | dt.date | None, end: str | dt.date | None) -> DataFrame:
+    """Only the web events whose ``yyyyMMdd`` event_date lies in ``[start, end]``; a bound that is None is open.
 
     The bounds are applied as literal comparisons on ``event_date`` itself,
     so they reach the scan: as partition filters when the export is laid out
@@ -50,9 +50,11 @@ def scan_event_shards(events: DataFrame, start: str | dt.date, end: str | dt.dat
     row-group filters.  For eight-digit day text, text order is day order;
     the parsed day is compared as well, which also fails on malformed text.
     """
-    lo = _day_text(start)
     day = F.to_date(F.col("event_date"), "yyyyMMdd")
-    inside = (F.col("event_date") >= F.lit(lo)) & (day >= F.to_date(F.lit(lo), "yyyyMMdd"))
+    inside = F.lit(True)
+    if start is not None:
+        lo = _day_text(start)
+        inside = (F.col("event_date") >= F.lit(lo)) & (day >= F.to_date(F.lit(lo), "yyyyMMdd"))
     if end is not None:
         hi = _day_text(end)
         inside = inside & (F.col("event_date") <= F.lit(hi)) & (day <= F.to_date(F.lit(hi), "yyyyMMdd"))

@@ -14,13 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignwatch.operators import web as W
 from campaignwatch.plans.incremental import read_feed, upsert_web_feed
 from campaignwatch.sources.warehouse import Warehouse
 
 
 class WebDailyStream:
-    def __init__(self, wh: Warehouse, start=W.DEFAULT_START, end=None):
+    def __init__(self, wh: Warehouse, start=None, end=None):
         self.wh = wh
         self.start = start
         self.end = end

@@ -23,7 +23,7 @@ def same(a, b):
 def test_nightly_run_writes_marts_equal_to_the_queries(spark, scratch):
     root = data_dir("sf0.01")
     inputs, wh = Inputs.read(spark, root), Warehouse(spark, scratch)
-    params = runs.RunParams(run_ts=dt.datetime(2026, 11, 1, 7, tzinfo=UTC))
+    params = runs.RunParams(run_ts=dt.datetime(2026, 11, 1, 7, tzinfo=UTC), start=dt.date(2026, 8, 1))
     reports = runs.nightly_run(spark, inputs, wh, params)
     assert reports.count() == inputs.deployments.count()
     assert same(wh.read_mart("daily_performance").select(*jobs.MART_COLUMNS["daily_performance"]), jobs.daily_performance_mart(spark, root))
@@ -51,7 +51,7 @@ def test_incremental_feed_equals_the_full_build(spark, scratch, cutoff):
     root = data_dir("sf0.01")
     events = read_table(spark, root, "web_events")
     got = incremental.web_daily_incremental(spark, events, Warehouse(spark, scratch), cutoff)
-    assert same(got, jobs.web_daily_extract(spark, root, end=None))
+    assert same(got, jobs.web_daily_extract(spark, root, start=None, end=None))
 
 
 def test_incremental_mart_equals_the_full_build(spark, scratch):
@@ -60,7 +60,7 @@ def test_incremental_mart_equals_the_full_build(spark, scratch):
         spark, Inputs.read(spark, root), Warehouse(spark, scratch), dt.datetime(2026, 10, 28, tzinfo=UTC))
     from campaignwatch.plans.build import ReportingBuild
 
-    want = ReportingBuild(Inputs.read(spark, root), end=None, shift=False).daily_performance.select(*jobs.MART_COLUMNS["daily_performance"])
+    want = ReportingBuild(Inputs.read(spark, root), start=None, end=None, shift=False).daily_performance.select(*jobs.MART_COLUMNS["daily_performance"])
     assert same(got, want)
 
 
@@ -93,7 +93,7 @@ def test_web_stream_equals_the_batch_feed_across_restarts(spark, scratch):
     first = job.result(spark).count()
     job.start_stream(stream, availableNow=True).awaitTermination()  # restart: nothing new, nothing doubled
     assert job.result(spark).count() == first
-    assert same(job.result(spark), jobs.web_daily_extract(spark, root, end=None))
+    assert same(job.result(spark), jobs.web_daily_extract(spark, root, start=None, end=None))
 
 
 def test_updates_take_later_days_by_default(spark, scratch):
@@ -235,7 +235,7 @@ def test_checks_only_run_keeps_clients_with_empty_marts(spark):
 
 def test_later_runs_cover_later_days():
     late = runs.RunParams(run_ts=dt.datetime(2026, 12, 3, 5, tzinfo=UTC)).build_kwargs()
-    assert late["as_of"] == dt.date(2026, 12, 3) and late["end"] == dt.date(2026, 12, 2)
+    assert late == {"as_of": dt.date(2026, 12, 3), "start": None, "end": dt.date(2026, 12, 2)}
 
 
 def test_expected_marts_check_reads_no_events(spark):
