@@ -15,10 +15,13 @@ day shards, the same join prunes the scan to the touched days.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignwatch.operators import web as W
+from campaignwatch.operators.audiences import merged_summaries, user_summaries
 from campaignwatch.plans.build import Inputs, ReportingBuild
 from campaignwatch.sources import schemas
 from campaignwatch.sources.warehouse import Warehouse
@@ -104,3 +107,21 @@ def daily_performance_incremental(
     wh.upsert_partitions(build(ev_scope, ad_scope), mart_path, MART_PARTITIONS)
     df = spark.read.parquet(mart_path)
     return df.select(F.col("client_id"), F.col("date").cast("date").alias("date"), *[c for c in cols if c not in ("client_id", "date")])
+
+
+def read_user_summaries(wh: Warehouse) -> DataFrame | None:
+    """The stored summary of users per client and day, or None before the first update."""
+    stored = wh.read(f"{wh.root}/user_summaries")
+    return None if stored is None else stored.withColumn("source_date", F.col("source_date").cast("date"))
+
+
+def update_user_summaries(wh: Warehouse, new_events: DataFrame) -> None:
+    """Merge new or late events into the stored summaries; only their days are written, and no earlier event is read.
+
+    Merging the same events again changes nothing, so an update can be repeated.
+    """
+    new = user_summaries(new_events)
+    stored = read_user_summaries(wh)
+    if stored is not None:
+        new = merged_summaries(stored.join(new.select("source_date").distinct(), "source_date", "left_semi").select(*new.columns), new)
+    wh.upsert_partitions(wh.stage(new, f"user-summaries-{uuid.uuid4().hex[:12]}"), f"{wh.root}/user_summaries", ["source_date"])

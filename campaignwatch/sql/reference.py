@@ -886,6 +886,83 @@ FROM r
 """
 
 
+SPEND_AS_KNOWN = """
+WITH k AS (SELECT *, extracted_at::DATE AS known FROM ad_daily),
+d AS (SELECT DISTINCT client_id, source_date, platform, known FROM k)
+SELECT client_id, source_date, platform, known AS valid_from,
+  lead(known) OVER (PARTITION BY client_id, source_date, platform ORDER BY known) - 1 AS valid_to,
+  spend, clicks, platform_conversions
+FROM (
+  SELECT d.client_id, d.source_date, d.platform, d.known, round(sum(k.spend::DECIMAL(18,6)), 2)::DOUBLE AS spend,
+    sum(k.clicks)::BIGINT AS clicks, sum(k.platform_reported_conversions)::BIGINT AS platform_conversions
+  FROM d JOIN k ON k.client_id = d.client_id AND k.source_date = d.source_date AND k.platform = d.platform AND k.known <= d.known
+  GROUP BY ALL
+)"""
+
+
+def _repeats(table: str, metrics: dict[str, str]) -> str:
+    """Rows per client and metric of one table, with and without its repeated rows."""
+    parts = []
+    for name, value in metrics.items():
+        total = f"coalesce(sum(({value})::DECIMAL(18,6)), 0)"
+        parts.append(
+            f"SELECT a.client_id, '{name}' AS metric, a.n - b.n AS repeated_rows, round(a.v, 2)::DOUBLE AS reported_value, round(b.v, 2)::DOUBLE AS clean_value "
+            f"FROM (SELECT client_id, count(*) AS n, {total} AS v FROM {table} GROUP BY 1) a "
+            f"JOIN (SELECT client_id, count(*) AS n, {total} AS v FROM (SELECT DISTINCT * FROM {table}) GROUP BY 1) b USING (client_id)")
+    return " UNION ALL ".join(parts)
+
+
+REPEATED_ROW_IMPACT = f"""
+WITH spanned AS (SELECT * FROM web_events WHERE strptime(event_date, '%Y%m%d')::DATE BETWEEN {SPAN}),
+r AS (
+  {_repeats("spanned", {"purchases": "(event_name = 'purchase')::INT", "purchase_revenue": "ecommerce.purchase_revenue_in_usd"})}
+  UNION ALL {_repeats("ad_daily", {"spend": "spend", "clicks": "clicks", "impressions": "impressions", "platform_conversions": "platform_reported_conversions"})}
+  UNION ALL {_repeats("bookings", {"appointments_booked": "appointments_booked", "booking_revenue": "booking_revenue"})}
+)
+SELECT *, CASE WHEN clean_value <> 0 THEN {rh("((reported_value - clean_value) / clean_value * 100)", 2)} END AS excess_pct FROM r"""
+
+SESSION_FUNNEL_STEPS = f"""
+WITH e AS (
+  SELECT client_id, user_pseudo_id AS u, (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value.int_value AS sid,
+    event_date, event_ts AS t, event_name
+  FROM web_events WHERE strptime(event_date, '%Y%m%d')::DATE BETWEEN {SPAN}
+),
+s AS (SELECT client_id, u, sid, strptime(min(event_date), '%Y%m%d')::DATE AS source_date FROM e WHERE sid IS NOT NULL GROUP BY 1, 2, 3),
+c1 AS (SELECT DISTINCT client_id, u, sid, t FROM e WHERE sid IS NOT NULL AND event_name = 'view_item'),
+""" + ",\n".join(f"""c{i} AS (
+  SELECT DISTINCT e.client_id, e.u, e.sid, e.t FROM e JOIN c{i - 1} p USING (client_id, u, sid)
+  WHERE e.event_name = '{name}' AND e.t > p.t AND e.t <= p.t + INTERVAL 30 MINUTE
+)""" for i, name in ((2, "add_to_cart"), (3, "begin_checkout"), (4, "purchase"))) + """,
+n AS (
+  SELECT client_id, source_date, count(*) AS n0, """ + ", ".join(f"count(*) FILTER ((client_id, u, sid) IN (SELECT (client_id, u, sid) FROM c{i})) AS n{i}" for i in range(1, 5)) + """
+  FROM s GROUP BY 1, 2
+)
+""" + " UNION ALL ".join(f"SELECT client_id, source_date, {i}::BIGINT AS step_number, '{name}' AS step, n{i} AS sessions, n{i}::DOUBLE / nullif(n{i - 1}, 0) AS share_of_previous FROM n"
+                         for i, name in enumerate(("view_item", "add_to_cart", "begin_checkout", "purchase"), 1))
+
+SLUG = "trim(regexp_replace(lower({}), '[^a-z0-9]+', '_', 'g'), '_')"
+
+CAMPAIGN_MATCH_SUGGESTIONS = f"""
+WITH {WEB},
+w AS (SELECT client_id, campaign, sum(sessions) AS sessions, {SLUG.format("campaign")} AS slug FROM web GROUP BY ALL),
+a AS (
+  SELECT client_id, platform, campaign_name, {SLUG.format("campaign_name")} AS slug FROM ad_daily
+  GROUP BY ALL HAVING count(*) FILTER ((client_id, lower(matched_ga4_campaign)) IN (SELECT (client_id, lower(campaign)) FROM w)) = 0
+),
+c AS (
+  SELECT client_id, slug, arg_min(campaign, (-sessions, campaign)) AS suggested_campaign,
+    list_distinct([substring(slug, i, 3) FOR i IN range(1, length(slug) - 1)]) AS pieces
+  FROM w WHERE NOT regexp_full_match(campaign, '\\(.*\\)') AND length(slug) >= 3 GROUP BY ALL
+),
+s AS (
+  SELECT a.client_id, platform, campaign_name, suggested_campaign, length(list_filter(pieces, lambda p: contains(a.slug, p)))::DOUBLE / length(pieces) AS score
+  FROM a JOIN c ON a.client_id = c.client_id
+)
+SELECT client_id, platform, campaign_name, row_number() OVER (PARTITION BY client_id, platform, campaign_name ORDER BY score DESC, suggested_campaign) AS rank,
+  suggested_campaign, score
+FROM s WHERE score >= 0.5 QUALIFY rank <= 3"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -952,4 +1029,8 @@ def reference_sql() -> dict[str, str]:
         "session_campaign_daily": SESSION_CAMPAIGN_DAILY,
         "first_report_restatement": FIRST_REPORT_RESTATEMENT,
         "booking_channel_match": BOOKING_CHANNEL_MATCH,
+        "spend_as_known": SPEND_AS_KNOWN,
+        "repeated_row_impact": REPEATED_ROW_IMPACT,
+        "session_funnel_steps": SESSION_FUNNEL_STEPS,
+        "campaign_match_suggestions": CAMPAIGN_MATCH_SUGGESTIONS,
     }
