@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from campaignwatch.llm import sharding
 from campaignwatch.sources.tables import read_table
@@ -86,3 +87,20 @@ def test_documents_keep_their_columns(spark):
     assert sorted(r[:5] for r in rows) == sorted(tuple(r) for r in docs.collect())
     sizes = [sum(len(r.text.encode()) for r in rows if r.shard == s) for s in range(4)]
     assert max(sizes) < 1.3 * min(sizes)
+
+
+def test_every_shard_holds_the_sources_in_the_same_proportions(spark):
+    docs = read_table(spark, data_dir("sf0.1"), "documents").dropDuplicates(["text"]).checkpoint()
+    docs = docs.unionAll(docs.where("doc_id % 3 = 0"))  # as after mixing: copies, but each within its source
+    out = sharding.shard_documents(docs, shards=8, dimensions=("lang", "n_chars"), even="source")
+    sizes, copies = {}, {}
+    for r in out.select("shard", "source", F.xxhash64("text").alias("text"), sharding.weight(F.col("text")).alias("size")).collect():
+        sizes[r.shard, r.source] = sizes.get((r.shard, r.source), 0) + r.size
+        copies.setdefault(r.text, set()).add(r.shard)
+    total, shards, sources = sum(sizes.values()), range(8), {s for _, s in sizes}
+    of = lambda i: sum(sizes.get((i, s), 0) for s in sources)
+    assert out.count() == docs.count() and all(len(x) == 1 for x in copies.values())
+    assert all(abs(of(i) * 8 / total - 1) < 0.02 for i in shards)
+    for s in sources:
+        share = sum(sizes.get((i, s), 0) for i in shards) / total
+        assert all(abs(sizes.get((i, s), 0) / of(i) - share) < 0.02 for i in shards)
