@@ -35,8 +35,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents and their shard, eight shards of nearly equal bytes."""
-    return sharding.shard_documents(docs, shards=8)
+    """The documents and their shard, eight shards of nearly equal bytes that all hold the sources as mixed."""
+    return sharding.shard_documents(docs, shards=8, dimensions=("lang", "n_chars"), even="source")
 
 
 STAGES = [
