@@ -214,3 +214,12 @@ def test_funnel_steps_in_order_and_in_time(spark):
     ]
     got = journeys.session_funnel_steps(tables(spark, [*events, events[0]]).web_events).orderBy("step_number").collect()
     assert [(r.sessions, r.share_of_previous) for r in got] == [(4, 1.0), (2, 0.5), (1, 0.5), (1, 1.0)]
+
+
+def test_an_alert_item_without_a_value_keeps_its_line(spark):
+    from campaignwatch.operators import alerts
+    from tests.builders import check
+
+    runs = [report(1, "c", ts("2026-09-01"), checks=[check("spend_anomaly", False, value=None, threshold=None)])]
+    digest = alerts.alert_digests(alerts.alert_decisions(spark.createDataFrame(runs, RUN_REPORTS))).first()
+    assert digest.markdown.endswith("| `spend_anomaly` | `CRITICAL` | `null` | `null` |")
