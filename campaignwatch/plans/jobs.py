@@ -250,6 +250,12 @@ def alert_dispatch_run(spark: SparkSession, root: str) -> DataFrame:
     return A.alert_dispatch(alert_decisions(spark, root))
 
 
+def service_level_report(spark: SparkSession, root: str) -> DataFrame:
+    from campaignwatch.operators.service import service_level_report as record
+
+    return record(read_table(spark, root, "run_reports"))
+
+
 # ---- allocation -------------------------------------------------------------
 def allocate_conversions_largest_remainder(spark: SparkSession, root: str) -> DataFrame:
     from campaignwatch.operators.allocation import allocate_conversions
@@ -414,6 +420,13 @@ def booking_channel_match(spark: SparkSession, root: str) -> DataFrame:
     return R.booking_channel_match(channel_sessions(spark, root), read_table(spark, root, "bookings"), clients)
 
 
+def campaign_booking_return(spark: SparkSession, root: str) -> DataFrame:
+    from campaignwatch.operators.booking_return import campaign_booking_return as returns
+
+    clients = _build(spark, root).clients_with(S.WEB, S.ADS, S.BOOKINGS)
+    return returns(read_table(spark, root, "ad_daily"), read_table(spark, root, "bookings"), web_daily_extract(spark, root), clients)
+
+
 def kpi_period_comparison(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root, staged=True).kpi_comparison()
 

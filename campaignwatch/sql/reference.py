@@ -963,6 +963,72 @@ SELECT client_id, platform, campaign_name, row_number() OVER (PARTITION BY clien
 FROM s WHERE score >= 0.5 QUALIFY rank <= 3"""
 
 
+SERVICE_LEVEL_REPORT = _q(
+    _DECISIONS
+    + """,
+nights AS (
+  SELECT client_id, timezone('UTC', o.run_ts)::DATE AS night, bool_or(r.generated_at IS NOT NULL) AS reported, arg_max(is_clean, (o.run_ts, run_id)) AS clean
+  FROM ordered o JOIN (SELECT run_id, generated_at FROM runs) r USING (run_id) GROUP BY ALL
+),
+due AS (
+  SELECT client_id, unnest(range(min(night), (SELECT max(night) FROM nights) + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS night FROM nights GROUP BY client_id
+),
+months AS (
+  SELECT client_id, date_trunc('month', night)::DATE AS month, count(*) AS due, count(*) FILTER (reported) AS reported, count(*) FILTER (clean) AS clean
+  FROM due LEFT JOIN nights USING (client_id, night) GROUP BY ALL
+),
+incidents AS (
+  SELECT o.client_id, min(o.run_ts) AS opened_at, any_value(c.run_ts) AS resolved_at
+  FROM ordered o LEFT JOIN ordered c ON c.is_clean AND c.client_id = o.client_id AND c.clean_before = o.clean_before
+  WHERE o.should_alert GROUP BY o.client_id, o.clean_before
+)""",
+    """
+SELECT m.client_id, month, due AS nights_due, m.reported AS nights_reported, m.clean AS nights_clean,
+  count(opened_at) AS incidents_opened, count(*) FILTER (opened_at IS NOT NULL AND resolved_at IS NULL) AS incidents_open,
+  avg((epoch_us(resolved_at) - epoch_us(opened_at)) / 3.6e9) AS mean_hours_to_resolve
+FROM months m LEFT JOIN incidents i ON i.client_id = m.client_id AND date_trunc('month', timezone('UTC', opened_at))::DATE = month GROUP BY ALL""",
+)
+
+CAMPAIGN_BOOKING_RETURN = f"""
+WITH {WEB},
+c AS (
+  SELECT client_id FROM deployments
+  WHERE list_has_all([s.category FOR s IN sources], ['web_analytics', 'ad_platform', 'booking_system'])
+),
+b AS (
+  SELECT row_number() OVER () AS id, client_id, source_date, acquisition_channel AS channel,
+    coalesce(appointments_booked, 0)::DOUBLE AS bookings, coalesce(booking_revenue, 0) AS revenue
+  FROM bookings SEMI JOIN c USING (client_id)
+),
+b_web AS (
+  SELECT b.id, b.client_id, b.source_date, lower(campaign) AS campaign, coalesce(sessions / sum(sessions) OVER (PARTITION BY id), 1) AS share
+  FROM b LEFT JOIN (FROM web WHERE sessions > 0) w
+    ON w.client_id = b.client_id AND w.source_date = b.source_date AND w.source || ' / ' || w.medium = b.channel
+),
+b_campaign AS (SELECT id, client_id, source_date, campaign, sum(share) AS share FROM b_web GROUP BY ALL),
+a AS (
+  SELECT client_id, source_date, platform, campaign_name, lower(matched_ga4_campaign) AS campaign, coalesce(clicks, 0) AS clicks, coalesce(spend, 0) AS spend
+  FROM ad_daily SEMI JOIN c USING (client_id)
+),
+b_ad AS (
+  SELECT id, b_campaign.client_id, platform, campaign_name,
+    share * coalesce(CASE WHEN sum(clicks) OVER same > 0 THEN clicks / sum(clicks) OVER same ELSE 1.0 / count(*) OVER same END, 1) AS share
+  FROM b_campaign LEFT JOIN a USING (client_id, source_date, campaign) WINDOW same AS (PARTITION BY id, campaign)
+),
+parts AS (
+  SELECT client_id, platform, campaign_name, 0::DECIMAL(18,6) AS spend, share * bookings AS bookings, share * revenue AS revenue
+  FROM b_ad JOIN (SELECT id, bookings, revenue FROM b) USING (id)
+  UNION ALL SELECT client_id, platform, campaign_name, spend::DECIMAL(18,6), 0, 0 FROM a
+  UNION ALL SELECT client_id, NULL, NULL, 0, 0, 0 FROM c
+),
+total AS (
+  SELECT client_id, platform, campaign_name, sum(spend)::DOUBLE AS spend, sum(bookings) AS bookings, sum(revenue) AS booking_revenue FROM parts GROUP BY ALL
+)
+SELECT *, CASE WHEN campaign_name IS NOT NULL AND bookings <> 0 THEN spend / bookings END AS cost_per_booking,
+  CASE WHEN spend <> 0 THEN booking_revenue / spend END AS revenue_per_spend_dollar
+FROM total"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -1032,5 +1098,7 @@ def reference_sql() -> dict[str, str]:
         "spend_as_known": SPEND_AS_KNOWN,
         "repeated_row_impact": REPEATED_ROW_IMPACT,
         "session_funnel_steps": SESSION_FUNNEL_STEPS,
+        "service_level_report": SERVICE_LEVEL_REPORT,
+        "campaign_booking_return": CAMPAIGN_BOOKING_RETURN,
         "campaign_match_suggestions": CAMPAIGN_MATCH_SUGGESTIONS,
     }
