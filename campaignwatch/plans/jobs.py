@@ -358,6 +358,15 @@ def daily_performance_incremental(spark: SparkSession, root: str, cutoff=CUTOFF)
     return run(spark, Inputs.read(spark, root), _warehouse(spark, "perf-incremental"), cutoff, W.DEFAULT_START, W.DEFAULT_END)
 
 
+def device_erasure(spark: SparkSession, root: str, devices: DataFrame | None = None) -> DataFrame:
+    """Store the web events and their feed, erase ``devices`` from both (by default a fixed fiftieth of them) and report what each day lost."""
+    from campaignwatch.plans.erasure import WebStore
+
+    store = WebStore(_warehouse(spark, "erasure"), W.DEFAULT_START, W.DEFAULT_END)
+    store.load(read_table(spark, root, "web_events"))
+    return store.erase(stable_user_buckets(spark, root).where("bucket < 200") if devices is None else devices)
+
+
 def web_daily_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the web events through the feed updater until all are read."""
     from campaignwatch.sources.schemas import WEB_EVENTS

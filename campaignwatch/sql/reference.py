@@ -989,6 +989,20 @@ SELECT m.client_id, month, due AS nights_due, m.reported AS nights_reported, m.c
 FROM months m LEFT JOIN incidents i ON i.client_id = m.client_id AND date_trunc('month', timezone('UTC', opened_at))::DATE = month GROUP BY ALL""",
 )
 
+_BUCKET = "('0x' || substring(md5('11||' || client_id || '||' || user_pseudo_id), 1, 12))::BIGINT % 10000"
+_KEPT_WEB = WEB.replace("  WHERE strptime", f"  WHERE {_BUCKET} >= 200 AND strptime").replace("ev AS", "kept_ev AS").replace("web AS", "kept_web AS").replace("FROM ev", "FROM kept_ev")
+
+DEVICE_ERASURE = f"""
+WITH {WEB},{_KEPT_WEB},
+gone AS (
+  SELECT client_id, source_date, count(DISTINCT user_pseudo_id) AS devices_erased, count(*) AS events_erased FROM ev WHERE {_BUCKET} < 200 GROUP BY ALL
+),
+before AS (SELECT client_id, source_date, sum(sessions)::BIGINT AS sessions, round(sum(purchase_revenue::DECIMAL(18,6)), 2)::DOUBLE AS revenue FROM web GROUP BY ALL),
+after AS (SELECT client_id, source_date, sum(sessions)::BIGINT AS sessions, round(sum(purchase_revenue::DECIMAL(18,6)), 2)::DOUBLE AS revenue FROM kept_web GROUP BY ALL)
+SELECT client_id, source_date, devices_erased, events_erased, b.sessions AS sessions_before, coalesce(a.sessions, 0) AS sessions_after,
+  b.revenue AS revenue_before, coalesce(a.revenue, 0) AS revenue_after
+FROM gone JOIN before b USING (client_id, source_date) LEFT JOIN after a USING (client_id, source_date)"""
+
 CAMPAIGN_BOOKING_RETURN = f"""
 WITH {WEB},
 c AS (
@@ -1098,6 +1112,7 @@ def reference_sql() -> dict[str, str]:
         "spend_as_known": SPEND_AS_KNOWN,
         "repeated_row_impact": REPEATED_ROW_IMPACT,
         "session_funnel_steps": SESSION_FUNNEL_STEPS,
+        "device_erasure": DEVICE_ERASURE,
         "service_level_report": SERVICE_LEVEL_REPORT,
         "campaign_booking_return": CAMPAIGN_BOOKING_RETURN,
         "campaign_match_suggestions": CAMPAIGN_MATCH_SUGGESTIONS,
