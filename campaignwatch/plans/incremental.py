@@ -1,16 +1,17 @@
 """Keeping the web feed and the performance mart current without a full rebuild.
 
 Distinct counts cannot be added up across loads (a device seen in both loads
-would count twice), so an update never patches a row: it finds the
-(client, day) pairs that new rows touch, recomputes those client-days from
-all of their rows, and replaces exactly those partitions of the stored table
-(dynamic partition overwrite on ``client_id``/day).  Other days are not
-rewritten.  Replaying an update writes the same partitions again, so a rerun
-after a stop gives the same table.
-
-The touched set is one row per client-day, so the semi-join that selects
-the rows to recompute is small on one side; if the events are stored in
-day shards, the same join prunes the scan to the touched days.
+would count twice), so an update never patches a row: it finds the days that
+new rows touch, recomputes them for all clients from all of their rows, and
+replaces exactly those partitions of the stored table (dynamic partition
+overwrite).  Other days are not rewritten.  Tables are stored by day alone, so
+folders grow with the calendar and not with the clients; on a usual night
+nearly every client touches the same few days anyway.  Nothing is taken over
+from the partitions being replaced, so a rerun after a stop gives the same table.
+
+The touched set is one row per day, so the semi-join that selects the rows to
+recompute is small on one side; if the events are stored in day shards, the
+same join prunes the scan to the touched days.
 """
 
 from __future__ import annotations
@@ -26,19 +27,18 @@ from campaignwatch.plans.build import Inputs, ReportingBuild
 from campaignwatch.sources import schemas
 from campaignwatch.sources.warehouse import Warehouse
 
-# Day first, then client: day-range reads prune whole folders.
-FEED_PARTITIONS = ["source_date", "client_id"]
-MART_PARTITIONS = ["date", "client_id"]
+FEED_PARTITIONS = ["source_date"]
+MART_PARTITIONS = ["date"]
 
 
 def touched_event_days(events: DataFrame) -> DataFrame:
-    """(client_id, event_date) pairs of some events, distinct."""
-    return events.select("client_id", "event_date").distinct()
+    """The ``event_date`` days of some events, distinct."""
+    return events.select("event_date").distinct()
 
 
 def recompute_web_days(all_events: DataFrame, touched: DataFrame, start, end) -> DataFrame:
-    """The web feed rows of the touched client-days, from every event of those days."""
-    scope = all_events.join(touched, ["client_id", "event_date"], "left_semi")
+    """The web feed rows of the touched days, from every event of those days."""
+    scope = all_events.join(touched, "event_date", "left_semi")
     return W.web_daily(scope, start, end)
 
 
@@ -55,7 +55,7 @@ def read_feed(wh: Warehouse, path: str) -> DataFrame:
 
 
 def upsert_web_feed(wh: Warehouse, path: str, all_events: DataFrame, new_events: DataFrame, start, end) -> None:
-    """Replace the feed partitions of the client-days that ``new_events`` touch."""
+    """Replace the feed partitions of the days that ``new_events`` touch."""
     rows = recompute_web_days(all_events, touched_event_days(new_events), start, end)
     wh.upsert_partitions(rows.select(*_feed_cols()), path, FEED_PARTITIONS)
 
@@ -75,9 +75,9 @@ def daily_performance_incremental(
     spark: SparkSession, inputs: Inputs, wh: Warehouse, cutoff, start=None, end=None
 ) -> DataFrame:
     """The performance mart (shift off) built from rows landed before ``cutoff``,
-    then updated for the client-days touched by later web or ad rows.
+    then updated for the days touched by later web or ad rows.
 
-    With the shift off, a client-day's mart rows depend only on that day's
+    With the shift off, a day's mart rows depend only on that day's
     ad groups and web campaigns, so the touched days are rebuilt whole from
     all of their web and ad rows and replace their stored partitions.
     """
@@ -95,15 +95,11 @@ def daily_performance_incremental(
     wh.upsert_partitions(
         build(ev.where(F.col("ingested_at") < cut), ads.where(F.col("extracted_at") < cut)), mart_path, MART_PARTITIONS
     )
-    new_web = ev.where(~(F.col("ingested_at") < cut)).select(
-        "client_id", F.to_date("event_date", "yyyyMMdd").alias("day")
-    )
-    new_ads = ads.where(~(F.col("extracted_at") < cut)).select("client_id", F.col("source_date").alias("day"))
+    new_web = ev.where(~(F.col("ingested_at") < cut)).select(F.to_date("event_date", "yyyyMMdd").alias("day"))
+    new_ads = ads.where(~(F.col("extracted_at") < cut)).select(F.col("source_date").alias("day"))
     touched = new_web.unionByName(new_ads).distinct()
-    ev_scope = ev.join(
-        touched.select("client_id", F.date_format("day", "yyyyMMdd").alias("event_date")), ["client_id", "event_date"], "left_semi"
-    )
-    ad_scope = ads.join(touched.withColumnRenamed("day", "source_date"), ["client_id", "source_date"], "left_semi")
+    ev_scope = ev.join(touched.select(F.date_format("day", "yyyyMMdd").alias("event_date")), "event_date", "left_semi")
+    ad_scope = ads.join(touched.withColumnRenamed("day", "source_date"), "source_date", "left_semi")
     wh.upsert_partitions(build(ev_scope, ad_scope), mart_path, MART_PARTITIONS)
     df = spark.read.parquet(mart_path)
     return df.select(F.col("client_id"), F.col("date").cast("date").alias("date"), *[c for c in cols if c not in ("client_id", "date")])

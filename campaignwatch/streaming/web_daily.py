@@ -1,8 +1,8 @@
 """The daily web feed kept current from web events read as a stream.
 
 Each micro-batch is first landed (written under its day and batch id, so a
-replayed batch overwrites its own earlier attempt), then every client-day the batch
-touches is recomputed from all landed events of that day and its feed
+replayed batch overwrites its own earlier attempt), then every day the batch
+touches is recomputed from all of its landed events and its feed
 partitions are replaced.  Late events therefore update their own day, no
 row is dropped for lateness, and distinct counts stay exact.  The stream's
 checkpoint records which batches are done, so a restart neither loses nor
