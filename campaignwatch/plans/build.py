@@ -14,7 +14,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignwatch.operators import marts as M
@@ -49,14 +49,15 @@ class ReportingBuild:
     ``use_bookings=False`` builds as if no client had a booking system (the
     booking category is dropped from every client's configuration).
     ``fold_case`` lower-cases web campaigns before grouping.  ``shift=False``
-    turns the date shift off for every client.
+    turns the date shift off for every client.  ``as_of`` may be an expression
+    over ``client_id``, for clients with run dates of their own.
     """
 
     def __init__(
         self,
         inputs: Inputs,
         *,
-        as_of: dt.date = P.DEFAULT_AS_OF,
+        as_of: dt.date | Column = P.DEFAULT_AS_OF,
         start: dt.date | None = W.DEFAULT_START,
         end: dt.date | None = W.DEFAULT_END,
         use_bookings: bool = True,

@@ -342,6 +342,13 @@ def checks_only_run(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     return results
 
 
+def nightly_backtest(spark: SparkSession, root: str, first=dt.date(2026, 8, 2), last=RUN_TS.date()) -> DataFrame:
+    """Every night from ``first`` to ``last`` again, each on the rows landed by then."""
+    from campaignwatch.plans.backtest import nightly_backtest as replay
+
+    return replay(Inputs.read(spark, root), _warehouse(spark, "backtest"), first, last, W.DEFAULT_START)
+
+
 # ---- incremental and streaming ------------------------------------------------
 CUTOFF = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
 
