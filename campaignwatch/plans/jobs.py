@@ -265,6 +265,13 @@ def allocate_conversions_largest_remainder(spark: SparkSession, root: str) -> Da
     return allocate_conversions(M.match_campaigns(M.ad_campaign_daily(ads), web))
 
 
+def allocate_conversions_two_way(spark: SparkSession, root: str) -> DataFrame:
+    from campaignwatch.operators.two_way import allocate_conversions_two_way as allocate
+
+    web = M.web_campaign_groups(web_daily_extract(spark, root))
+    return allocate(M.match_campaigns(M.ad_campaign_daily(read_table(spark, root, "ad_daily")), web))
+
+
 def allocate_bookings_by_weight(spark: SparkSession, root: str) -> DataFrame:
     from campaignwatch.operators.allocation import allocate_bookings
 
