@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from campaignwatch.llm import near_dedup
-from campaignwatch.llm.graph import components
+from campaignwatch.llm.graph import LEAST_TASKS, components
 from campaignwatch.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -84,3 +84,16 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1000, 1002), (1001, 1002), (7, 7)]
     got = dict(components(spark.createDataFrame(edges, "u long, v long")).collect())
     assert got == {**dict.fromkeys(range(1, 301), 0), 1001: 1000, 1002: 1000}
+
+
+def test_components_of_a_small_graph_take_few_tasks(spark):
+    conf = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        found = components(spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "u long, v long"))
+        assert found.rdd.getNumPartitions() <= LEAST_TASKS and dict(found.collect()) == {2: 1, 3: 1, 6: 5}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
