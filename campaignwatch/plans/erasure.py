@@ -23,6 +23,8 @@ from campaignwatch.sources.warehouse import Warehouse
 EVENTS, FEED = "web_events", "web_daily"
 DEVICE = ["client_id", "user_pseudo_id"]
 CLIENT_DAY = ["client_id", "day"]
+# Up to so many devices are sent to every task, so that the events stay where they are.
+DEVICES_SENT = 1_000_000
 
 
 class WebStore:
@@ -45,7 +47,7 @@ class WebStore:
     def load(self, events: DataFrame) -> None:
         """Store ``events`` and their feed, in place of the same days stored before."""
         version = self.tables.next_version()
-        stored = self.tables.write(EVENTS, events.withColumn("day", F.col("event_date")), version)
+        stored = self.tables.write(EVENTS, events.withColumn("day", F.col("event_date")), version, moved=False)
         self.tables.write(FEED, self._feed_of(stored), version)
         self.tables.publish(version, stored.select("day").distinct())
 
@@ -57,13 +59,15 @@ class WebStore:
         """
         run, version = uuid.uuid4().hex[:12], self.tables.next_version()
         events, feed = self.tables.read(EVENTS), self.tables.read(FEED)
+        if devices.count() <= DEVICES_SENT:
+            devices = F.broadcast(devices)
         per_device = events.join(devices, DEVICE, "left_semi").groupBy(*CLIENT_DAY, "user_pseudo_id").agg(F.count(F.lit(1)).alias("n"))
         lost = self.wh.stage(
             per_device.groupBy(*CLIENT_DAY).agg(F.count(F.lit(1)).alias("devices_erased"), F.sum("n").alias("events_erased")), f"erased-{run}"
         )
         days = lost.select("day").distinct()
 
-        left = self.tables.write(EVENTS, events.join(days, "day", "left_semi").join(devices, DEVICE, "left_anti"), version)
+        left = self.tables.write(EVENTS, events.join(days, "day", "left_semi").join(devices, DEVICE, "left_anti"), version, moved=False)
         rebuilt = self._feed_of(left.join(lost, CLIENT_DAY, "left_semi"))
         others = feed.join(days, "day", "left_semi").join(lost, CLIENT_DAY, "left_anti")
         new_feed = self.tables.write(FEED, others.unionByName(rebuilt.select(*others.columns)), version)

@@ -19,6 +19,8 @@ from campaignwatch.sources.warehouse import Warehouse
 
 LOG = "table string, day string, version int"
 KEYS = ["version", "day"]
+# Days that a task writes side by side; it sorts the rows of any further ones.
+OPEN_DAYS = 128
 
 
 class DayTables:
@@ -51,10 +53,19 @@ class DayTables:
         latest = self._log().agg(F.max("version")).first()[0]
         return 0 if latest is None else latest + 1
 
-    def write(self, table: str, rows: DataFrame, version: int) -> DataFrame:
-        """Write new days of a table without putting them in force; returns them read back."""
-        rows = rows.select(*self.schemas[table].names, "day")
-        self.wh.laid_out(rows, ["day"]).write.mode("overwrite").partitionBy("day").parquet(f"{self.path(table)}/version={version}")
+    def write(self, table: str, rows: DataFrame, version: int, moved: bool = True) -> DataFrame:
+        """Write new days of a table without putting them in force; returns them read back.
+
+        Unless ``moved``, rows are not brought together by day first: each task
+        writes a file for every day it holds.  That suits wide rows, which cost
+        many times their stored size when they are shuffled or sorted.
+        """
+        rows, path = rows.select(*self.schemas[table].names, "day"), f"{self.path(table)}/version={version}"
+        if moved:
+            self.wh.laid_out(rows, ["day"]).write.mode("overwrite").partitionBy("day").parquet(path)
+        else:
+            with self.wh.files_open_at_once(OPEN_DAYS):
+                rows.write.mode("overwrite").partitionBy("day").parquet(path)
         return self._stored(table).where(F.col("version") == version).drop("version")
 
     def publish(self, version: int, days: DataFrame) -> None:
