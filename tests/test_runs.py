@@ -96,6 +96,19 @@ def test_web_stream_equals_the_batch_feed_across_restarts(spark, scratch):
     assert same(job.result(spark), jobs.web_daily_extract(spark, root, start=None, end=None))
 
 
+def test_web_stream_keeps_one_row_per_session_and_batch(spark, scratch):
+    from campaignwatch.streaming.web_daily import WebDailyStream
+    from tests.builders import event, tables
+
+    job = WebDailyStream(Warehouse(spark, f"{scratch}/stream"))
+    batch = tables(spark, events=[event("c", "2026-09-01", "purchase", "1.1", 1, revenue=2.5)] * 20).web_events
+    for batch_id in (0, 1, 1):  # the second batch comes again after a stop
+        job.process_batch(batch, batch_id)
+    landed = spark.read.parquet(job.landed_path)
+    assert landed.count() == 2 and "event_params" not in landed.columns
+    assert [(r.sessions, r.users, r.purchases, r.purchase_revenue) for r in job.result(spark).collect()] == [(1, 1, 40, 100.0)]
+
+
 def test_updates_take_later_days_by_default(spark, scratch):
     from campaignwatch.streaming.web_daily import WebDailyStream
     from tests.builders import ad, deployment, event, tables, ts
