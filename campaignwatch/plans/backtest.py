@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignwatch.functions import money, round_money
@@ -42,10 +42,11 @@ class Nights:
     def __init__(self, first: dt.date, last: dt.date):
         self.first, self.last = F.lit(first), F.lit(last)
 
-    def each(self, df: DataFrame, since: Column) -> DataFrame:
-        """The rows of every night from ``since`` on, under that night's client."""
-        rows = df.withColumn("night", F.greatest(since, self.first)).where(F.col("night") <= self.last)
-        rows = rows.withColumn("night", F.explode(F.sequence("night", self.last)))
+    def each(self, df: DataFrame, since: Column, until: Column | None = None) -> DataFrame:
+        """The rows of every night from ``since`` on, or up to ``until``, under that night's client."""
+        until = self.last if until is None else until
+        rows = df.withColumn("night", F.greatest(since, self.first)).where(F.col("night") <= until)
+        rows = rows.withColumn("night", F.explode(F.sequence("night", until)))
         return rows.withColumn("client_id", F.concat_ws("/", F.date_format("night", "yyyy-MM-dd"), "client_id")).drop("night")
 
 
@@ -71,12 +72,21 @@ def feed_steps(events: DataFrame, start: dt.date | None) -> DataFrame:
 
 
 def nightly_feeds(steps: DataFrame, nights: Nights) -> DataFrame:
-    """The web feed as each night found it."""
-    rows = nights.each(steps.withColumnRenamed("night", "since"), F.col("since")).groupBy(*W.FEED_KEYS).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTS],
-        round_money(F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(28,6)"))).alias("purchase_revenue"),
+    """The web feed as each night found it.
+
+    The steps are added up before a row is repeated for the nights until the
+    next step, so only steps are shuffled.  A client's day stays in one task,
+    where later rollups of the feed can combine its rows.
+    """
+    so_far = Window.partitionBy(*W.FEED_KEYS).orderBy("night")
+    since = F.greatest("night", nights.first)
+    until = F.least(F.date_sub(F.lead(since).over(so_far), 1), nights.last)
+    rows = steps.repartition("client_id", "source_date").select(
+        *W.FEED_KEYS, since.alias("since"), until.alias("until"),
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(c) for c in COUNTS],
+        round_money(F.coalesce(F.sum("revenue").over(so_far), F.lit(0).cast("decimal(28,6)"))).alias("purchase_revenue"),
     )
-    return rows.withColumn("date", F.col("source_date"))
+    return nights.each(rows, F.col("since"), F.col("until")).drop("since", "until").withColumn("date", F.col("source_date"))
 
 
 def nightly_backtest(inputs: Inputs, wh: Warehouse, first: dt.date, last: dt.date, start: dt.date | None = None) -> DataFrame:
