@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campaignwatch.session import work_dir
@@ -12,6 +14,7 @@ from campaignwatch.session import work_dir
 SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE}]+"
 LANES_BITS = 10
+TEXT_BATCH_BYTES = 4_000_000
 
 
 def lower_ascii(text: Column) -> Column:
@@ -31,6 +34,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def small_text_batches(spark: SparkSession, most: int = TEXT_BATCH_BYTES) -> Iterator[None]:
+    """Python workers of jobs run meanwhile get texts in batches of about ``most`` bytes; else only the number of rows is bounded."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast hint for a checkpointed table of narrow rows, only when it has at most ``max_rows``."""
     return F.broadcast(df) if df.count() <= max_rows else df

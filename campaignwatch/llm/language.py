@@ -45,6 +45,8 @@ UNKNOWN = "und"
 WORDS = re.compile(rf"[^\W\d_]{{1,{MAX_WORD}}}")
 PASSES = 40
 BATCH_WORDS = 200_000
+# A worker remembers the scores of about so many words; it keeps their memory for the jobs after this one.
+KNOWN_WORDS = 100_000
 # So many words are taken to fit besides those of the text, as a few words tell little.
 FIT_WORDS = 2
 
@@ -163,8 +165,8 @@ class WordTagger:
         return self
 
     def word_ids(self, words: list[str]) -> np.ndarray:
-        """Rows of ``scores`` for words; new words are scored once and remembered, up to a million."""
-        if len(self.known) > 1_000_000:
+        """Rows of ``scores`` for words; new words are scored once and remembered until there are ``KNOWN_WORDS``."""
+        if len(self.known) > KNOWN_WORDS:
             self.known.clear()
             self.scores[:] = 0
         new = [w for w in set(words) if w not in self.known]

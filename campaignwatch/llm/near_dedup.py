@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignwatch.llm.common import broadcast_if_small, checkpointed
+from campaignwatch.llm.common import broadcast_if_small, checkpointed, small_text_batches
 from campaignwatch.llm.graph import components
 
 SHINGLE_WORDS = 5
@@ -185,11 +185,12 @@ def links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFr
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Per document: doc_id, text_key, n_shingles, component_id (smallest doc_id of its group) and kept."""
-    sets = checkpointed(text_sets(docs, width))
-    first = F.min(F.struct("doc_id", "row", "text_key"))
-    classes = sets.where("n_shingles > 0").groupBy("digest").agg(first.alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
-    nodes = checkpointed(classes.select("digest", F.col("first.row").alias("node"), "first.doc_id", "first.text_key", "n_shingles", "signature"))
-    groups = components(links(docs, nodes, width, percent)).toDF("node", "group")
+    with small_text_batches(docs.sparkSession):
+        sets = checkpointed(text_sets(docs, width))
+        first = F.min(F.struct("doc_id", "row", "text_key"))
+        classes = sets.where("n_shingles > 0").groupBy("digest").agg(first.alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+        nodes = checkpointed(classes.select("digest", F.col("first.row").alias("node"), "first.doc_id", "first.text_key", "n_shingles", "signature"))
+        groups = components(links(docs, nodes, width, percent)).toDF("node", "group")
     nodes = nodes.select("digest", "node", "doc_id").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     nodes = checkpointed(nodes)
     smallest = nodes.groupBy("group").agg(F.min(F.struct("doc_id", F.col("node").alias("row"))).alias("keeps"))

@@ -41,6 +41,16 @@ def test_models_need_no_package_on_workers_and_few_results_on_the_driver(tmp_pat
     assert run.stdout.split() == ["languages", "20000", "qualities", "20000"], run.stderr[-3000:]
 
 
+def test_remembered_words_are_bounded_and_scored_alike():
+    tagger = language.WordTagger(["aa", "bb"], {}, {"^w1", "w1$"}, np.ones(2))
+    tagger.weights[:-1] = np.random.default_rng(4).normal(size=(language.NO_FEATURE, 2))
+    first = tagger.scores[tagger.word_ids(["w1", "x2"])].copy()
+    for i in range(0, 400_000, 50_000):
+        tagger.word_ids([f"w{n}" for n in range(i, i + 50_000)])  # made-up words
+    assert len(tagger.known) <= 200_000
+    assert np.array_equal(tagger.scores[tagger.word_ids(["w1", "x2"])], first)
+
+
 def test_label_probabilities_equal_sums_over_all_paths():
     rng = np.random.default_rng(3)
     scores, transitions, length = rng.normal(size=(5, 4, 3)), rng.normal(size=(3, 3)), np.array([4, 1, 3, 2, 4])

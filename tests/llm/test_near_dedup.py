@@ -3,7 +3,9 @@
 import random
 from itertools import combinations
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from campaignwatch.llm import near_dedup
 from campaignwatch.llm.graph import LEAST_TASKS, components
@@ -80,6 +82,21 @@ def test_large_sets_in_one_crowded_band(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs, 5, 88).collect()} == want
 
 
+def test_workers_get_long_texts_in_small_batches(spark, monkeypatch):
+    together, plain = [], near_dedup.text_sets
+
+    def measured(docs, width):
+        size = F.pandas_udf(lambda texts: pd.Series([int(texts.str.len().sum())] * len(texts)), "long")
+        together.append(docs.select(size("text").alias("n")).agg(F.max("n")).first()[0])
+        return plain(docs, width)
+
+    monkeypatch.setattr(near_dedup, "text_sets", measured)
+    # Made-up texts of 60,000 letters, 24 MB in one task.
+    docs = spark.range(0, 400, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.concat(F.lit("w"), F.col("id") % 200 + 10000), 10000).alias("text"))
+    assert near_dedup.near_duplicates(docs).where("kept").count() == 200
+    assert together[0] < 8_000_000
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1000, 1002), (1001, 1002), (7, 7)]
     got = dict(components(spark.createDataFrame(edges, "u long, v long")).collect())
