@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 
 from campaignwatch.llm.common import broadcast_if_small, checkpointed
 from campaignwatch.llm.graph import components
-from campaignwatch.llm.near_dedup import shingle_hashes
+from campaignwatch.llm.shingles import shingle_hashes
 from campaignwatch.session import fresh_dir
 
 SHINGLE_WORDS = 5
@@ -215,6 +215,28 @@ def cells(members: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     return members.join(placed, "node").select("node", "shingles", "cell", "blocks", block.alias("block"), (F.col("node") == F.col("pivot")).alias("pivot"))
 
 
+def links_across_blocks(placed: DataFrame, percent: int, every_link: bool = False, own_block: bool = False) -> DataFrame:
+    """(u, v, shared) between the sets marked as ``asking`` and similar ones in the other blocks of their cell, or in all of them with ``own_block``.
+
+    ``placed`` has node, shingles, group so far, cell, its number of blocks, own block and the number of parts in which those who ask come.
+    """
+    upto = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    place = lambda block, part, asks: F.struct(block.alias("block"), part.alias("part"), F.lit(asks).alias("asks"))
+    held = F.transform(upto("parts"), lambda part: place(F.col("block"), part, False))
+    asked = F.transform(upto("blocks"), lambda block: place(block, F.pmod(F.xxhash64("node", F.lit(1)), "parts"), True))
+    if not own_block:
+        asked = F.filter(asked, lambda p: p["block"] != F.col("block"))
+    places = F.explode(F.when(F.col("asking"), F.concat(held, asked)).otherwise(held)).alias("place")
+
+    def across(rows: pd.DataFrame) -> pd.DataFrame:
+        asks = rows["asks"].to_numpy(bool)
+        found = search(rows["node"].to_numpy(), list(rows["shingles"]), rows["group"].to_numpy(), np.flatnonzero(asks).tolist(), ~asks, percent, every_link)
+        return pd.DataFrame(found, columns=["u", "v", "shared"])
+
+    rows = placed.select("cell", "node", "shingles", "group", places).select("cell", "place.*", "node", "shingles", "group")
+    return rows.groupBy("cell", "block", "part").applyInPandas(across, "u long, v long, shared long")
+
+
 def links(placed: DataFrame, percent: int, block_shingles: int, every_link: bool = False) -> DataFrame:
     """(u, v, shared) between similar sets, given with their places in ``cells``: all of them, or enough to join each group."""
     schema = "u long, v long, shared long"
@@ -241,19 +263,8 @@ def links(placed: DataFrame, percent: int, block_shingles: int, every_link: bool
     asking = F.lit(True) if every_link else F.col("group") != F.col("largest")
     # Those who ask come in parts of bounded size as well, and every block is there for each part.
     parts = large.where(asking).groupBy("cell").agg(F.ceil(F.sum(F.size("shingles")) / block_shingles).alias("parts"))
-    large = large.join(broadcast_if_small(checkpointed(parts)), "cell")
-    part = F.pmod(F.xxhash64("node", F.lit(1)), "parts")
-    columns = ["cell", "block", "part", "node", "shingles", "group", "asks"]
-    asked = large.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).withColumn("asks", F.lit(False))
-    asks = large.where(asking).withColumns({"own": F.col("block"), "part": part, "asks": F.lit(True)}).withColumn("block", everywhere).where("block != own")
-
-    def across(rows: pd.DataFrame) -> pd.DataFrame:
-        asks = rows["asks"].to_numpy(bool)
-        found = search(rows["node"].to_numpy(), list(rows["shingles"]), rows["group"].to_numpy(), np.flatnonzero(asks).tolist(), ~asks, percent, every_link)
-        return pd.DataFrame(found, columns=["u", "v", "shared"])
-
-    second = asked.select(*columns).unionByName(asks.select(*columns)).groupBy("cell", "block", "part").applyInPandas(across, schema)
-    return checkpointed(first.unionByName(second))
+    large = large.join(broadcast_if_small(checkpointed(parts)), "cell").withColumn("asking", asking)
+    return checkpointed(first.unionByName(links_across_blocks(large, percent, every_link)))
 
 
 def _nodes(sets: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ confirmed links are joined into groups.
 
 Documents with equal sets are one node.  To avoid all pairs within a large
 band, every node is first compared with one pivot: the member of its bands
-that shares the most bands with others.  Only nodes that are still apart after
-that are compared with each other, and of these only pairs whose sets can be
-close enough: a shingle that no other candidate has counts as a difference, and
-so do the gaps between what two nodes have and lack of the same pivot.  A pair
-is taken up in the first band that it shares.
+that shares the most bands with others.  Where members of a band are still apart
+after that, those outside its largest group are searched for among all members,
+over inverted lists of the full sets and in blocks of bounded size.  Only links
+that join groups leave a block, never the pairs that it compared.  A node with
+too many shingles that no other candidate has is left out before.
 
 Defined results: text without words has an empty set and is linked with
 nothing; fewer words than a shingle are one shingle; of repeated rows one is
@@ -32,44 +32,24 @@ from pyspark.sql import functions as F
 
 from campaignwatch.llm.common import broadcast_if_small, checkpointed, small_text_batches
 from campaignwatch.llm.graph import components
+from campaignwatch.llm.jaccard_join import BLOCK_SHINGLES, links_across_blocks, whole_sets
+from campaignwatch.llm.shingles import mixed, shingle_hashes
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BANDS = 20
 ROWS = 4
 BITS = 16
-# Within large bands, pairs are estimated from this many minima before they are compared in full.
-FINE = 512
 # Four standard deviations of the estimates, so that no similar pair is lost to them.
-MARGIN, FINE_MARGIN = 18, 7
-ODD = np.random.default_rng(20_240_501).integers(0, 2**63, (2, FINE), np.uint64) | np.uint64(1)
+MARGIN = 18
+ODD = np.random.default_rng(20_240_501).integers(0, 2**63, (2, 512), np.uint64)[:, :BANDS * ROWS] | np.uint64(1)
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """A bijective scrambling of 64-bit numbers."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def shingle_hashes(text: str | None, width: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct shingles; words are split at ASCII blanks, A-Z lower-cased."""
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    each = pd.util.hash_array(np.array(words, object), categorize=False)
-    width = min(width, len(words))
-    found = np.full(len(words) - width + 1, width, np.uint64)
-    for i in range(width):
-        found = mixed(found * np.uint64(0x9E3779B97F4A7C15) + each[i:len(words) - width + 1 + i])
-    return np.unique(found)
-
-
-def signature(shingles: np.ndarray, minima: int = BANDS * ROWS) -> np.ndarray:
+def signature(shingles: np.ndarray) -> np.ndarray:
     """The low bits of the minima, packed four to a 64-bit word."""
-    least = np.full(minima, np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(BANDS * ROWS, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(shingles), 1024):
-        least = np.minimum(least, (shingles[i:i + 1024, None] * ODD[0, :minima] + ODD[1, :minima]).min(0))
+        least = np.minimum(least, (shingles[i:i + 1024, None] * ODD[0] + ODD[1]).min(0))
     return np.ascontiguousarray(mixed(least).astype(np.uint16)).view(np.int64)
 
 
@@ -86,7 +66,7 @@ def text_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"), sets.alias("s")).select("row", "doc_id", "text_key", "s.*")
 
 
-def estimated_percent(a: Column, b: Column, minima: int = BANDS * ROWS) -> Column:
+def estimated_percent(a: Column, b: Column) -> Column:
     """Similarity of two signatures: the share of equal 16-bit values, less the matches expected by chance."""
     def differ(z: Column) -> Column:
         for n in (8, 4, 2, 1):  # gathers the 16 bits of each value in its lowest one
@@ -95,7 +75,7 @@ def estimated_percent(a: Column, b: Column, minima: int = BANDS * ROWS) -> Colum
 
     different = F.aggregate(F.zip_with(a, b, lambda x, y: differ(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     chance = 2.0**-BITS
-    return 100 * ((1 - different / minima) - chance) / (1 - chance)
+    return 100 * ((1 - different / (BANDS * ROWS)) - chance) / (1 - chance)
 
 
 def confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -116,25 +96,27 @@ def confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, p
     return checkpointed(both.select("u", "v", F.pandas_udf(shared, "long")("u_text", "v_text").alias("shared")).distinct())
 
 
-def shingle_facts(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """(node, lone, fine): how many shingles of each node no other of the nodes has, and a longer signature."""
-    def hashes(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shingle_hashes(t, width).view(np.int64))
-
-    def longer(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: signature(shingle_hashes(t, width), FINE))
-
-    used = broadcast_if_small(nodes.select("node", "doc_id", "text_key"))
-    texts = docs.select("text", F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"))
-    texts = texts.join(used, used["doc_id"].eqNullSafe(texts["_id"]) & (used["text_key"] == texts["_key"])).select("node", "text")
-    each = texts.select("node", F.explode(F.pandas_udf(hashes, "array<long>")("text")).alias("shingle"))
+def able_to_link(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``nodes`` that can have a partner among them: not too many of their shingles are in no other of the ``sets``."""
+    each = sets.select("node", F.explode("shingles").alias("shingle"))
     once = each.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
     lone = once.groupBy("node").agg(F.count(F.lit(1)).alias("lone"))
-    fine = texts.select("node", F.pandas_udf(longer, "array<long>")("text").alias("fine")).dropDuplicates(["node"])
-    return fine.join(lone, "node", "left").withColumn("lone", F.coalesce("lone", F.lit(0)))
+    return nodes.join(lone, "node", "left").where(F.coalesce("lone", F.lit(0)) * 100 <= (100 - percent) * F.col("n_shingles")).drop("lone")
+
+
+def crowds(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The ``members`` (band, key, node, group, n_shingles) as cells to search: bands with the same members are one cell."""
+    cell = members.groupBy("band", "key").agg(F.bit_xor(F.xxhash64("node")).alias("cell"))
+    members = checkpointed(members.join(cell, ["band", "key"]).select("cell", "node", "group", "n_shingles").distinct())
+    sizes = members.groupBy("cell", "group").agg(F.sum("n_shingles").alias("size"))
+    whole = sizes.groupBy("cell").agg(F.sum("size").alias("all"), F.max("size").alias("most"), F.max_by("group", F.struct("size", "group")).alias("largest"))
+    blocks, parts = F.ceil(F.col("all") / block_shingles), F.ceil((F.col("all") - F.col("most")) / block_shingles)
+    whole = whole.where("all > most").select("cell", "largest", blocks.alias("blocks"), parts.alias("parts"))
+    asking = F.col("group") != F.col("largest")
+    return members.join(whole, "cell").select("cell", "node", "group", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "parts", asking.alias("asking"))
 
 
-def links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+def links(docs: DataFrame, nodes: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
     """Edges (u, v) that connect all nodes (node, doc_id, text_key, n_shingles, signature) of at least ``percent`` similarity."""
     bands = nodes.select("node", F.posexplode("signature").alias("band", "key"))
     sizes = bands.groupBy("band", "key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -152,45 +134,29 @@ def links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFr
     edges = checkpointed(sized.where(similar).select("u", "v"))
     groups = components(edges)
 
-    # What is left: bands whose members are in several groups, and more than the one pair already compared.
-    state = pivots.join(groups.toDF("node", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
-    state = state.join(sized.select(F.col("u").alias("node"), "shared"), "node", "left")
-    state = checkpointed(state)
+    # What is left: bands whose members are in several groups, except for a pivot and the only one it meets there.
+    state = checkpointed(pivots.join(groups.toDF("node", "group"), "node", "left").withColumn("group", F.coalesce("group", "node")))
     open_ = bands.join(state, "node")
-    mixed_bands = open_.groupBy("band", "key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("band", "key")
-    open_ = checkpointed(open_.join(mixed_bands, ["band", "key"]))
-    left = checkpointed(open_.select("node").distinct().join(nodes.select("node", "doc_id", "text_key", "n_shingles", "signature"), "node"))
-    facts = left.select("node", "n_shingles", "signature").join(shingle_facts(docs, left, width), "node")
-    # A node whose own lone shingles are too many for any partner is alone.
-    facts = facts.where(F.col("lone") * 100 <= (100 - percent) * F.col("n_shingles"))
-    open_ = checkpointed(open_.join(facts, "node").select("band", "key", "node", "pivot", "group", "shared", "n_shingles", "lone", "signature", "fine"))
-    a, b = open_.alias("a"), open_.alias("b")
-    # With the same pivot, what two nodes share lies within it or among what both have besides; a pivot shares all of itself.
-    within = lambda t: F.when(F.col(f"{t}.node") == F.col(f"{t}.pivot"), F.col(f"{t}.n_shingles")).otherwise(F.col(f"{t}.shared"))
-    besides = lambda t: F.col(f"{t}.n_shingles") - within(t) - F.col(f"{t}.lone")
-    gaps = F.abs(within("a") - within("b")) + F.abs(besides("a") - besides("b"))
-    gap = F.when(F.col("a.pivot") == F.col("b.pivot"), F.coalesce(gaps, F.lit(0))).otherwise(0)
-    differ = F.col("a.lone") + F.col("b.lone") + gap
-    close = (100 + percent) * differ <= (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
-    apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.group") != F.col("b.group"))
-    fresh = ~((F.col("a.pivot") == F.col("b.node")) | (F.col("b.pivot") == F.col("a.node")))
-    same_band = (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-    first_band = F.array_position(F.zip_with("a.signature", "b.signature", lambda x, y: x == y), True) == F.col("a.band") + 1
-    likely = estimated_percent(F.col("a.fine"), F.col("b.fine"), FINE) >= percent - FINE_MARGIN
-    pairs = a.join(b, same_band & apart & fresh & close & first_band & likely).select(F.col("a.node").alias("u"), F.col("b.node").alias("v"))
-    second = confirmed(docs, nodes, pairs, width, percent)
-    second = second.join(counts.toDF("u", "n_u"), "u").join(counts.toDF("v", "n_v"), "v").where(similar)
+    one = F.struct("node", "pivot")
+    ends = open_.groupBy("band", "key", "members").agg(F.min("group").alias("a"), F.max("group").alias("b"), F.min(one).alias("u"), F.max(one).alias("v"))
+    ends = ends.where("a != b AND NOT (members = 2 AND (u.pivot = v.node OR v.pivot = u.node))").select("band", "key")
+    open_ = checkpointed(open_.join(ends, ["band", "key"]).select("band", "key", "node", "group"))
+    left = checkpointed(open_.select("node").distinct().join(nodes.select("node", "doc_id", "text_key", "n_shingles"), "node"))
+    sets = checkpointed(whole_sets(docs, left.drop("n_shingles"), width).dropDuplicates(["node"]))
+    able = able_to_link(left.select("node", "n_shingles"), sets, percent)
+    placed = checkpointed(crowds(open_.join(able, "node"), block_shingles))
+    second = links_across_blocks(placed.join(sets, "node"), percent, own_block=True)
     return groups.unionAll(second.select("u", "v"))
 
 
-def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Per document: doc_id, text_key, n_shingles, component_id (smallest doc_id of its group) and kept."""
     with small_text_batches(docs.sparkSession):
         sets = checkpointed(text_sets(docs, width))
         first = F.min(F.struct("doc_id", "row", "text_key"))
         classes = sets.where("n_shingles > 0").groupBy("digest").agg(first.alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
         nodes = checkpointed(classes.select("digest", F.col("first.row").alias("node"), "first.doc_id", "first.text_key", "n_shingles", "signature"))
-        groups = components(links(docs, nodes, width, percent)).toDF("node", "group")
+        groups = components(links(docs, nodes, width, percent, block_shingles)).toDF("node", "group")
     nodes = nodes.select("digest", "node", "doc_id").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     nodes = checkpointed(nodes)
     smallest = nodes.groupBy("group").agg(F.min(F.struct("doc_id", F.col("node").alias("row"))).alias("keeps"))

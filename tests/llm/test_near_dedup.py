@@ -82,6 +82,25 @@ def test_large_sets_in_one_crowded_band(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs, 5, 88).collect()} == want
 
 
+@pytest.mark.parametrize("block", [{}, {"block_shingles": 6000}])
+def test_a_crowd_still_apart_is_not_paired_up(spark, monkeypatch, block):
+    compared, plain = [], near_dedup.confirmed
+
+    def counted(docs, nodes, pairs, *rest):
+        compared.append(pairs.count())
+        return plain(docs, nodes, pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "confirmed", counted)
+    rng = random.Random(8)
+    # Made-up near copies that differ in a few of 30 places: most pairs are just below the limit, some just above.
+    edits = [{7 * i for i in rng.sample(range(30), 4)} for _ in range(150)]
+    texts = [" ".join(f"{'x' if i in changed else 'w'}{i}" for i in range(210)) for changed in edits]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_dedup.near_duplicates(docs, 3, 87, **block).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == by_pairs(list(enumerate(texts)), 3, 87)
+    assert sum(compared) < len(texts)
+
+
 def test_workers_get_long_texts_in_small_batches(spark, monkeypatch):
     together, plain = [], near_dedup.text_sets
 
